@@ -432,3 +432,58 @@ def forecast_day(spark: SparkSession, root: str, days=None) -> DataFrame:
     run = _training_run(spark, root)
     model = forecast.save_and_reload(run.model, work_dir(spark, "forest"))
     return forecast.forecast_days(spark, model, FORECAST_DATES if days is None else days)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _table_stream(spark: SparkSession, root: str, name: str, schema):
+    from airlake.streaming import stream_table
+
+    return stream_table(spark, root, schema, pathGlobFilter=f"{name}.parquet")
+
+
+def station_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The station topic (landed as Parquet) streamed into the station
+    table; drained once and read back."""
+    from airlake.schemas import MESSAGE_SCHEMA
+    from airlake.streaming import run_until_idle
+    from airlake.streaming.stations import ingest_station_messages
+
+    state = work_dir(spark, "station_table")
+    src = _table_stream(spark, root, "station_messages", MESSAGE_SCHEMA)
+    run_until_idle(ingest_station_messages(src, f"{state}/table", f"{state}/checkpoint", "available-now"))
+    return spark.read.parquet(f"{state}/table").drop("batch_id")
+
+
+def stream_distinct_observations(spark: SparkSession, root: str) -> DataFrame:
+    from airlake.schemas import MESSAGE_SCHEMA
+    from airlake.streaming import run_until_idle
+    from airlake.streaming.stations import stream_distinct_observations as run
+
+    state = work_dir(spark, "distinct_stream")
+    src = _table_stream(spark, root, "station_messages", MESSAGE_SCHEMA)
+    run_until_idle(run(src, f"{state}/table", f"{state}/checkpoint", "available-now"))
+    return spark.read.parquet(f"{state}/table")
+
+
+def history_reply_stream(spark: SparkSession, root: str) -> DataFrame:
+    from airlake.schemas import HISTORY_RESPONSE_SCHEMA
+    from airlake.streaming import run_until_idle
+    from airlake.streaming.readings import stream_history_replies
+
+    state = work_dir(spark, "history_stream")
+    src = _table_stream(spark, root, "history_responses", HISTORY_RESPONSE_SCHEMA)
+    run_until_idle(stream_history_replies(src, f"{state}/staged", f"{state}/checkpoint"))
+    return spark.read.parquet(f"{state}/staged")
+
+
+def station_producer_stream(spark: SparkSession, root: str) -> DataFrame:
+    from airlake.schemas import STATION_RESPONSE_SCHEMA
+    from airlake.streaming import run_until_idle
+    from airlake.streaming.stations import publish_station_replies
+
+    state = work_dir(spark, "producer_stream")
+    src = _table_stream(spark, root, "station_responses", STATION_RESPONSE_SCHEMA)
+    run_until_idle(publish_station_replies(src, f"{state}/messages", f"{state}/checkpoint"))
+    return spark.read.parquet(f"{state}/messages")
