@@ -35,13 +35,19 @@ _DATE = "(DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER))"
 _HOUR = "CAST(((dt % 86400 + 86400) % 86400) // 3600 AS INTEGER)"
 
 # Lake rows: dt present, NaN as NULL, coordinates and concentrations rounded
-# half-even to 2 places, newest fetched_at per (dt, lat, lon).
+# half-even to 2 places, newest fetched_at per (dt, lat, lon); rows fetched at
+# the same instant are ordered by their values, as the load does.
 LAKE_SQL = f"""
 SELECT dt, lat, lon, co, no, no2, o3, so2, pm2_5, pm10, nh3, aqi_level, fetched_at,
        CAST(year({_DATE}) AS INTEGER) AS year, CAST(month({_DATE}) AS INTEGER) AS month,
        CAST(day({_DATE}) AS INTEGER) AS day
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY dt, lat, lon ORDER BY fetched_at DESC) AS rn
+  SELECT *, row_number() OVER (
+      PARTITION BY dt, lat, lon
+      ORDER BY fetched_at DESC NULLS LAST, co DESC NULLS LAST, no DESC NULLS LAST,
+               no2 DESC NULLS LAST, o3 DESC NULLS LAST, so2 DESC NULLS LAST,
+               pm2_5 DESC NULLS LAST, pm10 DESC NULLS LAST, nh3 DESC NULLS LAST,
+               aqi_level DESC NULLS LAST) AS rn
   FROM (
     SELECT CAST(dt AS BIGINT) AS dt, {_r2('lat')} AS lat, {_r2('lon')} AS lon,
            {_r2('co')} AS co, {_r2('no')} AS no, {_r2('no2')} AS no2, {_r2('o3')} AS o3,
