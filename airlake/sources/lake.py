@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.operators.readings import latest_per_hour, normalize_readings, with_day_parts
@@ -151,6 +151,7 @@ def merge_batch(
     finally:
         batch.unpersist()
     staged = spark.read.schema(LAKE_SCHEMA).parquet(staging)
-    written = Observation("rows_written")
-    write_days(staged.observe(written, F.count(F.lit(1)).alias("n")), root, replace_days=True)
-    return days, int(written.get["n"])
+    # A Parquet row count is answered from file footers, without reading data.
+    written = staged.count()
+    write_days(staged, root, replace_days=True)
+    return days, int(written)
