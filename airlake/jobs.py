@@ -184,6 +184,12 @@ def monthly_means_all_cells(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_means_all_cells(build_daily_avg(fact_air_quality(lk)), build_dim_location(lk))
 
 
+def monthly_exceedance_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days per cell and month over AQI 100 and 150, and the worst day."""
+    lk = lake(spark, root)
+    return reports.monthly_exceedance_days(build_daily_avg(fact_air_quality(lk)), build_dim_location(lk))
+
+
 def daily_aqi_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_aqi_stats(lake(spark, root))
 

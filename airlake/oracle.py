@@ -113,6 +113,17 @@ SELECT lat, lon, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGE
 FROM ({DAILY_SQL}) GROUP BY 1, 2, 3, 4
 """
 
+MONTHLY_EXCEEDANCE_DAYS_SQL = f"""
+SELECT lat, lon, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS days, count_if(daily_avg_aqi > 100) AS days_over_100,
+       count_if(daily_avg_aqi > 150) AS days_over_150,
+       arg_max(date, CASE WHEN daily_avg_aqi IS NOT NULL
+                          THEN (daily_avg_aqi, -(year(date) * 10000 + month(date) * 100 + day(date))) END)
+           AS worst_date,
+       max(daily_avg_aqi) AS worst_aqi
+FROM ({DAILY_SQL}) GROUP BY 1, 2, 3, 4
+"""
+
 DAILY_AQI_STATS_SQL = f"""
 SELECT date, lat, lon, count(*) AS hours, avg(aqi) AS mean_aqi, min(aqi) AS min_aqi,
        max(aqi) AS max_aqi, stddev_samp(aqi) AS std_aqi
@@ -369,6 +380,7 @@ ORACLE_SQL: dict[str, str] = {
     "yearly_report": YEARLY_REPORT_SQL,
     "monthly_means_all_cells": MONTHLY_MEANS_ALL_CELLS_SQL,
     "daily_aqi_stats": DAILY_AQI_STATS_SQL,
+    "monthly_exceedance_days": MONTHLY_EXCEEDANCE_DAYS_SQL,
     "training_set": TRAINING_SET_SQL,
     "hourly_star_view": HOURLY_STAR_VIEW_SQL,
     "readings_preview": READINGS_PREVIEW_SQL,

@@ -197,3 +197,36 @@ def readings_preview(lake: DataFrame, n: int = 20) -> DataFrame:
     from airlake.schemas import READING_COLUMNS
 
     return lake.select(*READING_COLUMNS).orderBy("dt", "lat", "lon").limit(n)
+
+
+def monthly_exceedance_days(daily: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per cell and month: days with a daily mean, days whose mean AQI is over
+    100 (unhealthy for sensitive groups) and over 150 (unhealthy), and the
+    worst day (highest daily mean AQI; the earliest such day on ties).
+
+    One aggregation with partial aggregation before the shuffle; the worst
+    day is picked with ``max_by`` instead of a second pass.
+    """
+    aqi = F.col("daily_avg_aqi")
+    year = (F.col("date_id") / 10000).cast("int").alias("year")
+    month = (F.pmod(F.col("date_id"), F.lit(10000)) / 100).cast("int").alias("month")
+    worst_key = F.when(aqi.isNotNull(), F.struct(aqi, -F.col("date_id")))
+    agg = daily.groupBy("location_id", year, month).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(aqi > 100).alias("days_over_100"),
+        F.count_if(aqi > 150).alias("days_over_150"),
+        F.max_by("date_id", worst_key).alias("worst_date_id"),
+        F.max(aqi).alias("worst_aqi"),
+    )
+    loc = locations.dropDuplicates(["location_id"]).select("location_id", "lat", "lon")
+    return agg.join(loc, "location_id").select(
+        "lat",
+        "lon",
+        "year",
+        "month",
+        "days",
+        "days_over_100",
+        "days_over_150",
+        date_of_key("worst_date_id").alias("worst_date"),
+        "worst_aqi",
+    )

@@ -16,6 +16,7 @@ JOB = {
     "yearly_report": jobs.yearly_report,
     "monthly_means_all_cells": jobs.monthly_means_all_cells,
     "daily_aqi_stats": jobs.daily_aqi_stats,
+    "monthly_exceedance_days": jobs.monthly_exceedance_days,
     "training_set": jobs.training_set,
     "hourly_star_view": jobs.hourly_star_view,
     "readings_preview": jobs.readings_preview,
