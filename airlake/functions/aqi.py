@@ -32,14 +32,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def aqi_pm25(pm25: Column | str, fallback: float | None = NO_BAND_INDEX) -> Column:
+def aqi_pm25(
+    pm25: Column | str, fallback: float | None = NO_BAND_INDEX, strict: bool = False
+) -> Column:
     """Index of a DOUBLE concentration.
 
     The first band with ``lo <= p <= hi`` gives
     ``((ihi - ilo) / (hi - lo)) * (p - lo) + ilo`` in double arithmetic, in
     that order, unrounded. No band gives ``fallback``; NULL and NaN give NULL.
+
+    ``strict`` is an opt-in mode that closes the gaps instead of falling back:
+    the concentration is truncated to one decimal place first (so 12.05 reads
+    as 12.0), values above the top band give 500 and negatives give NULL.
     """
     p = _col(pm25)
+    if strict:
+        top = PM25_BANDS[-1][1]
+        truncated = F.floor(p * F.lit(10.0)) / F.lit(10.0)
+        return (
+            F.when(p.isNull() | F.isnan(p) | (p < F.lit(0.0)), F.lit(None).cast("double"))
+            .when(truncated > F.lit(top), F.lit(float(PM25_BANDS[-1][3])))
+            .otherwise(aqi_pm25(truncated, fallback=None))
+        )
     expr = F.when(p.isNull() | F.isnan(p), F.lit(None).cast("double"))
     for lo, hi, ilo, ihi in PM25_BANDS:
         slope = (ihi - ilo) / (hi - lo)

@@ -110,3 +110,56 @@ def message_text(messages: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("key_text"),
         F.col("value").cast("string").alias("value_text"),
     )
+
+
+def fetch_station_boxes(boxes: DataFrame, transport, clock=None) -> DataFrame:
+    """Poll the station-map service once for every region box, in parallel.
+
+    ``boxes`` has (region, lat1, lon1, lat2, lon2); each row is one request,
+    made from an executor by ``transport(lat1, lon1, lat2, lon2)``, which
+    returns (HTTP status, body) — (None, None) on timeout. Any fetch error is
+    landed as a row with NULL status, so a failed poll yields no stations
+    later but is still recorded. Output rows are the raw replies (region,
+    box, polled_at, status, body), to be landed before parsing.
+    """
+    import time as _time
+
+    import pandas as pd
+
+    now = clock or _time.time
+
+    def call(batches):
+        for pdf in batches:
+            out = []
+            for region, a, b, c, d in pdf[["region", "lat1", "lon1", "lat2", "lon2"]].itertuples(index=False):
+                at = pd.Timestamp(int(now() * 1_000_000), unit="us", tz="UTC")
+                try:
+                    status, body = transport(a, b, c, d)
+                except Exception:
+                    status, body = None, None
+                out.append((region, a, b, c, d, at, status, body))
+            yield pd.DataFrame(
+                out, columns=["region", "lat1", "lon1", "lat2", "lon2", "polled_at", "status", "body"]
+            )
+
+    schema = (
+        "region STRING, lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE, "
+        "polled_at TIMESTAMP, status INT, body STRING"
+    )
+    return boxes.select("region", "lat1", "lon1", "lat2", "lon2").mapInPandas(call, schema)
+
+
+def publish_messages(messages: DataFrame, kafka_options: dict | None = None, path: str | None = None) -> None:
+    """Send (key, value) messages to the station topic.
+
+    With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``, and for
+    example ``kafka.acks=all``) Spark's Kafka sink sends them, keyed, so a
+    station always lands on one partition. Without a broker, ``path`` gets
+    the messages as Parquet files of (key, value) for a file-fed stream.
+    """
+    if kafka_options:
+        messages.select("key", "value").write.format("kafka").options(**kafka_options).save()
+    elif path:
+        messages.write.mode("append").parquet(path)
+    else:
+        raise ValueError("give kafka_options or path")
