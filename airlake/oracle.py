@@ -371,7 +371,51 @@ FROM ({RECENT_STATIONS_SQL})
 WHERE date_trunc('minute', ts) = (SELECT min(date_trunc('minute', ts)) FROM ({RECENT_STATIONS_SQL}))
 """
 
+def _dec2(c: str) -> str:
+    # Shortest decimal text of the double, rounded half away to 2 places.
+    return f"TRY_CAST(CAST({_no_nan(c)} AS VARCHAR) AS DECIMAL(5,2))"
+
+
+def _aqi_dec(d: str) -> str:
+    # Exact band formula in integer cents, rounded half away from zero.
+    cents = f"CAST({d} * 100 AS BIGINT)"
+    parts = ["CASE"]
+    for lo, hi, ilo, ihi in PM25_BANDS:
+        lo_c, hi_c = round(lo * 100), round(hi * 100)
+        num = f"(CAST({ihi - ilo} AS HUGEINT) * 100 * ({cents} - {lo_c}))"
+        den = hi_c - lo_c
+        parts.append(
+            f" WHEN {cents} BETWEEN {lo_c} AND {hi_c} THEN CAST(({ilo * 100} + (2 * {num} + {den}) // {2 * den})"
+            f" AS DECIMAL(18,0)) / 100"
+        )
+    parts.append(" END")
+    return f"CAST({''.join(parts)} AS DECIMAL(5,2))"
+
+
+DECIMAL_READINGS_SQL = f"""
+SELECT dt, lat, lon, fetched_at, {_dec2('co')} AS co, {_dec2('no')} AS no, {_dec2('no2')} AS no2,
+       {_dec2('o3')} AS o3, {_dec2('so2')} AS so2, {_dec2('pm2_5')} AS pm2_5, {_dec2('pm10')} AS pm10,
+       {_dec2('nh3')} AS nh3
+FROM staged_readings
+"""
+
+AQI_PM25_DECIMAL_SQL = f"""
+SELECT pm2_5, pm2_5_dec, {_aqi_dec('pm2_5_dec')} AS aqi_dec
+FROM (SELECT pm2_5, {_dec2('pm2_5')} AS pm2_5_dec
+      FROM (SELECT DISTINCT {_no_nan('pm2_5')} AS pm2_5 FROM staged_readings))
+"""
+
+SNAP_STATIONS_TO_GRID_SQL = f"""
+SELECT "partition", "offset", lat, lon,
+       TRY_CAST(round(lat / 0.25) * 0.25 AS DECIMAL(5,2)) AS grid_lat,
+       TRY_CAST(round(lon / 0.25) * 0.25 AS DECIMAL(5,2)) AS grid_lon
+FROM ({_DECODED}) WHERE lat IS NOT NULL AND lon IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "snap_stations_to_grid": SNAP_STATIONS_TO_GRID_SQL,
+    "decimal_readings": DECIMAL_READINGS_SQL,
+    "aqi_pm25_decimal": AQI_PM25_DECIMAL_SQL,
     "aqi_pm25": AQI_PM25_SQL,
     "dim_date": DIM_DATE_SQL,
     "daily_report": DAILY_REPORT_SQL,
