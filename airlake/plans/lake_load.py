@@ -44,6 +44,10 @@ LOAD_DESCRIPTION = (
 )
 
 
+class ValidationFailed(RuntimeError):
+    """Raised by a load in ``raise`` mode when a day fails a rule."""
+
+
 @dataclass
 class LoadResult:
     days: list
@@ -67,13 +71,22 @@ def load_into_lake(
     quarantine_bad: bool = False,
     grid: GridSpec | None = None,
     code_uri: str = "airlake/plans/lake_load.py",
+    on_failure: str = "report",
 ) -> LoadResult:
     """Validate, merge and record one batch of staged readings.
 
     ``state_root`` holds this load's side tables: ``validation`` (appended
-    per load), ``quarantine`` (when ``quarantine_bad``), ``lineage`` and a
-    fresh ``staging`` folder for the merge.
+    per load), ``quarantine`` (when quarantining), ``lineage`` and a fresh
+    ``staging`` folder for the merge.
+
+    ``on_failure`` says what failed rules do: ``report`` (default) only
+    stores the results and loads everything; ``raise`` stops before the lake
+    is touched; ``quarantine`` (or ``quarantine_bad=True``) sets failing rows
+    aside in their own table and loads the rest.
     """
+    if on_failure not in ("report", "raise", "quarantine"):
+        raise ValueError("on_failure must be report, raise or quarantine")
+    quarantine_bad = quarantine_bad or on_failure == "quarantine"
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     # Rows read are counted while the validation pass scans the batch.
     read_obs = Observation("rows_read")
@@ -81,6 +94,13 @@ def load_into_lake(
     checks = daily_validation(observed).withColumn("load_id", F.lit(run_id))
     checks.write.mode("append").parquet(f"{state_root}/validation")
     rows_read = int(read_obs.get["n"])
+    if on_failure == "raise":
+        stored = spark.read.parquet(f"{state_root}/validation").where(
+            (F.col("load_id") == run_id) & (F.col("rule") == "suite") & ~F.col("success")
+        )
+        bad_days = stored.count()
+        if bad_days:
+            raise ValidationFailed(f"{bad_days} day(s) failed validation; lake unchanged")
 
     bad_count = 0
     batch = staged

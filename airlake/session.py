@@ -36,3 +36,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/airlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def recommended_conf(executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Settings for running the jobs on a cluster, to pass to the session
+    builder (they are not applied by the library).
+
+    Adaptive execution re-plans at run time: it coalesces small shuffle
+    partitions, splits skewed join partitions and turns a join into a
+    broadcast only when the measured side is under the threshold. Shuffle
+    partitions start at a few per core and are coalesced down to about
+    128 MB each; input splits are 256 MB.
+    """
+    cores = executors * cores_per_executor
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(max(200, cores * 3)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.sources.partitionOverwriteMode": "static",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

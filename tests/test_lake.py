@@ -101,3 +101,19 @@ def test_star_rerun_split_and_empty_increment(spark, data_dir, scratch):
     assert spark_rows(read_fact(spark, parts)) == fact
     nothing = load_star(spark, lake, parts)
     assert nothing.loaded_days == 0 and read_cursor(spark, parts) == r.next_start
+
+
+def test_raise_mode_leaves_lake_untouched(spark, scratch):
+    import pytest
+
+    from airlake.plans.lake_load import ValidationFailed
+
+    lake = f"{scratch}/lake"
+    rows = day_rows(date(2025, 6, 7), datetime(2025, 6, 8))
+    rows[3] = reading(rows[3][0], pm=1500.0)
+    df = spark.createDataFrame(rows, STAGED_SCHEMA)
+    with pytest.raises(ValidationFailed):
+        load_into_lake(spark, df, lake, scratch, on_failure="raise")
+    assert not os.path.exists(lake)
+    result = load_into_lake(spark, df, lake, scratch, on_failure="quarantine")
+    assert result.quarantined == 1 and scan_lake(spark, lake).count() == 23
