@@ -350,17 +350,8 @@ def station_producer(spark: SparkSession, root: str) -> DataFrame:
 def message_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Producer messages decoded back into typed rows."""
     msgs = station_producer(spark, root)
-    v = F.from_json(F.col("value").cast("string"), "uid STRING, lat DOUBLE, lon DOUBLE, aqi STRING, time STRING, station STRING")
-    return msgs.select(
-        "poll_id",
-        F.col("key").cast("string").alias("key_text"),
-        v.getField("uid").alias("uid"),
-        v.getField("lat").alias("lat"),
-        v.getField("lon").alias("lon"),
-        v.getField("aqi").alias("aqi"),
-        F.try_to_timestamp(v.getField("time")).alias("time"),
-        v.getField("station").alias("station"),
-    )
+    raw = msgs.select("poll_id", F.col("key").cast("string").alias("key_text"), "value")
+    return decode_messages(raw, keys=("poll_id", "key_text"))
 
 
 def message_replay(spark: SparkSession, root: str) -> DataFrame:

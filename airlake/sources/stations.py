@@ -29,22 +29,29 @@ def station_items(responses: DataFrame) -> DataFrame:
     )
     ok = ok.where((F.col("b.status") == "ok") & F.col("b.data").isNotNull())
     items = ok.select("poll_id", F.posexplode("b.data").alias("item_no", "item"))
-    parsed = F.from_json(F.col("item"), STATION_ITEM_SCHEMA)
-    numeric = F.from_json(F.col("item"), "uid DOUBLE").getField("uid")
-    out = items.select(
+    # Parse each item once into a struct, then expand it: extracting fields
+    # straight from the parse expression would parse the text once per field.
+    parsed = items.select(
         "poll_id",
         "item_no",
         "item",
-        parsed.getField("uid").alias("uid"),
+        F.from_json(F.col("item"), STATION_ITEM_SCHEMA).alias("p"),
+        F.from_json(F.col("item"), "uid DOUBLE").alias("n"),
+    )
+    out = parsed.select(
+        "poll_id",
+        "item_no",
+        "item",
+        F.col("p.uid").alias("uid"),
         (
-            numeric.isNotNull()
-            & ~parsed.getField("uid").isin("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF", "INF")
+            F.col("n.uid").isNotNull()
+            & ~F.col("p.uid").isin("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF", "INF")
         ).alias("uid_is_number"),
-        parsed.getField("lat").alias("lat"),
-        parsed.getField("lon").alias("lon"),
-        parsed.getField("aqi").alias("aqi"),
-        parsed.getField("station").getField("time").alias("time"),
-        parsed.getField("station").getField("name").alias("station"),
+        F.col("p.lat").alias("lat"),
+        F.col("p.lon").alias("lon"),
+        F.col("p.aqi").alias("aqi"),
+        F.col("p.station.time").alias("time"),
+        F.col("p.station.name").alias("station"),
     )
     return out.where(F.col("aqi").isNotNull() & (F.col("aqi") != "-"))
 
@@ -79,8 +86,9 @@ def encode_messages(items: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Typed station rows of topic messages, one per message.
+def decode_messages(messages: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Typed station rows of topic messages, one per message, identified by
+    ``keys`` (partition and offset by default).
 
     The value is UTF-8 JSON; a JSON number uid becomes its decimal text,
     absent fields are NULL, and a value that is not a JSON object gives a row
@@ -89,15 +97,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     as decoded: no trimming, case folding or Unicode normalization.
     """
     v = F.from_json(F.col("value").cast("string"), MESSAGE_VALUE_SCHEMA)
-    return messages.select(
-        "partition",
-        "offset",
-        v.getField("uid").alias("uid"),
-        v.getField("lat").alias("lat"),
-        v.getField("lon").alias("lon"),
-        v.getField("aqi").alias("aqi"),
-        F.try_to_timestamp(v.getField("time")).alias("time"),
-        v.getField("station").alias("station"),
+    # One parse per message: the struct is built first, then expanded.
+    parsed = messages.select(*keys, v.alias("v"))
+    return parsed.select(
+        *keys,
+        F.col("v.uid").alias("uid"),
+        F.col("v.lat").alias("lat"),
+        F.col("v.lon").alias("lon"),
+        F.col("v.aqi").alias("aqi"),
+        F.try_to_timestamp(F.col("v.time")).alias("time"),
+        F.col("v.station").alias("station"),
     )
 
 
