@@ -395,6 +395,18 @@ def snap_stations_to_grid(spark: SparkSession, root: str) -> DataFrame:
     return stations.snap_stations(decoded_messages(spark, root))
 
 
+def stale_station_clocks(spark: SparkSession, root: str, min_gap_hours: float = 1.0) -> DataFrame:
+    """Stations repeating one observation time across polls an hour or more apart."""
+    msgs = read_table(spark, root, "station_messages")
+    decoded = decode_messages(msgs, keys=("partition", "offset", "timestamp"))
+    return stations.stale_station_clocks(decoded, min_gap_hours)
+
+
+def station_grid_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Station AQI against the grid's PM2.5 index per cell and hour."""
+    return reports.station_grid_comparison(decoded_messages(spark, root), lake(spark, root))
+
+
 def daily_station_count_approx(spark: SparkSession, root: str) -> DataFrame:
     return stations.daily_station_counts(decoded_messages(spark, root))
 

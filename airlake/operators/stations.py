@@ -155,3 +155,39 @@ def message_counts(messages: DataFrame, total: int) -> DataFrame:
 
 def minutes_ago(now: datetime, hours: float) -> datetime:
     return now - timedelta(hours=hours)
+
+
+def stale_station_clocks(decoded: DataFrame, min_gap_hours: float = 1.0) -> DataFrame:
+    """Stations whose observation time stays frozen across polls.
+
+    Input: decoded messages with the broker ``timestamp``. An observation
+    time is frozen when messages carrying it arrived at least
+    ``min_gap_hours`` apart (a station inside two poll boxes repeats a time
+    within seconds, which is not a freeze). One row per station with a
+    frozen time: messages (with a time), frozen_times, repeated_messages
+    (messages beyond the first for frozen times) and longest_freeze_hours.
+
+    Two aggregations, both partial-aggregated before their shuffles, so a
+    station holding a tenth of all messages is reduced map-side.
+    """
+    rows = decoded.where(F.col("uid").isNotNull() & F.col("time").isNotNull())
+    per_time = rows.groupBy("uid", "time").agg(
+        F.count(F.lit(1)).alias("polls"),
+        ((F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / F.lit(3_600_000_000.0)).alias(
+            "span_hours"
+        ),
+    )
+    frozen = F.col("span_hours") >= F.lit(float(min_gap_hours))
+    per_station = per_time.groupBy("uid").agg(
+        F.sum("polls").alias("messages"),
+        F.count_if(frozen).alias("frozen_times"),
+        F.sum(F.when(frozen, F.col("polls") - 1).otherwise(0)).alias("repeated_messages"),
+        F.max(F.when(frozen, F.col("span_hours"))).alias("longest_freeze_hours"),
+    )
+    return per_station.where("frozen_times > 0").select(
+        F.col("uid").alias("station_id"),
+        "messages",
+        "frozen_times",
+        "repeated_messages",
+        "longest_freeze_hours",
+    )

@@ -309,8 +309,9 @@ FROM station_messages GROUP BY 1
 """
 
 # Decoded station messages: JSON objects only, uid as text, time as instant.
-_DECODED = """
-SELECT "partition", "offset",
+def _decoded(extra: str = "") -> str:
+    return f"""
+SELECT "partition", "offset", {extra}
        json_extract_string(v, '$.uid') AS uid,
        TRY_CAST(json_extract(v, '$.lat') AS DOUBLE) AS lat,
        TRY_CAST(json_extract(v, '$.lon') AS DOUBLE) AS lon,
@@ -318,12 +319,48 @@ SELECT "partition", "offset",
        timezone('UTC', TRY_CAST(json_extract_string(v, '$.time') AS TIMESTAMPTZ)) AS time,
        json_extract_string(v, '$.station') AS station
 FROM (
-  SELECT "partition", "offset",
+  SELECT "partition", "offset", "timestamp",
          CASE WHEN json_valid(d) THEN (CASE WHEN json_type(d) = 'OBJECT' THEN d END) END AS v
-  FROM (SELECT "partition", "offset", decode(value) AS d FROM station_messages)
+  FROM (SELECT "partition", "offset", "timestamp", decode(value) AS d FROM station_messages)
 )
 """
 
+
+# Decoded station messages: JSON objects only, uid as text, time as instant.
+_DECODED = _decoded()
+
+STALE_STATION_CLOCKS_SQL = f"""
+WITH g AS (
+  SELECT uid, time, count(*) AS polls,
+         (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 3600000000.0 AS span
+  FROM ({_decoded('"timestamp",')}) WHERE uid IS NOT NULL AND time IS NOT NULL GROUP BY uid, time
+)
+SELECT uid AS station_id, sum(polls) AS messages, count_if(span >= 1.0) AS frozen_times,
+       sum(CASE WHEN span >= 1.0 THEN polls - 1 ELSE 0 END) AS repeated_messages,
+       max(CASE WHEN span >= 1.0 THEN span END) AS longest_freeze_hours
+FROM g GROUP BY uid HAVING count_if(span >= 1.0) > 0
+"""
+
+STATION_GRID_COMPARISON_SQL = f"""
+WITH obs AS (
+  SELECT DISTINCT uid, lat, lon, aqi, time, station FROM ({_DECODED})
+  WHERE time IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+), s AS (
+  SELECT uid, CAST(TRY_CAST(round(lat / 0.25) * 0.25 AS DECIMAL(5,2)) AS DOUBLE) AS lat,
+         CAST(TRY_CAST(round(lon / 0.25) * 0.25 AS DECIMAL(5,2)) AS DOUBLE) AS lon,
+         CAST(epoch(date_trunc('hour', time)) AS BIGINT) AS dt, TRY_CAST(aqi AS DOUBLE) AS v
+  FROM obs
+), a AS (
+  SELECT lat, lon, dt, count(DISTINCT uid) AS stations, avg(v) AS station_aqi FROM s
+  WHERE v IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY lat, lon, dt
+), g AS (
+  SELECT lat, lon, dt, aqi AS grid_aqi FROM ({HOURLY_SQL}) WHERE aqi IS NOT NULL
+)
+SELECT a.lat, a.lon, make_timestamp(a.dt * 1000000) AS hour, stations, station_aqi, grid_aqi,
+       station_aqi - grid_aqi AS difference
+FROM a JOIN g ON a.lat = g.lat AND a.lon = g.lon AND a.dt = g.dt
+"""
+
 STATION_STREAM_INGEST_SQL = _DECODED
 
 DISTINCT_OBSERVATIONS_SQL = f"""
@@ -413,6 +450,8 @@ FROM ({_DECODED}) WHERE lat IS NOT NULL AND lon IS NOT NULL
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "stale_station_clocks": STALE_STATION_CLOCKS_SQL,
+    "station_grid_comparison": STATION_GRID_COMPARISON_SQL,
     "snap_stations_to_grid": SNAP_STATIONS_TO_GRID_SQL,
     "decimal_readings": DECIMAL_READINGS_SQL,
     "aqi_pm25_decimal": AQI_PM25_DECIMAL_SQL,

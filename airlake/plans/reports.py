@@ -230,3 +230,46 @@ def monthly_exceedance_days(daily: DataFrame, locations: DataFrame) -> DataFrame
         date_of_key("worst_date_id").alias("worst_date"),
         "worst_aqi",
     )
+
+
+def station_grid_comparison(decoded: DataFrame, lake: DataFrame, step: float = 0.25) -> DataFrame:
+    """Station AQI beside the grid's PM2.5 index, per grid cell and hour.
+
+    Station observations (distinct over their six fields, numeric AQI only)
+    are snapped to the nearest grid point and truncated to the hour, then
+    reduced to one row per (cell, hour) before the join, so the join sees
+    two key-unique sides however busy a station is. Output: lat, lon, hour
+    (the hour's instant), stations (distinct uids), station_aqi (their mean
+    AQI), grid_aqi (the index of the cell's reading for that hour) and
+    difference = station_aqi - grid_aqi. Only cells and hours present on
+    both sides appear.
+    """
+    from airlake.functions.measures import snap_to_grid
+    from airlake.schemas import STATION_COLUMNS
+
+    obs = decoded.select(*STATION_COLUMNS).distinct().where(
+        F.col("time").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
+    snapped = obs.select(
+        "uid",
+        snap_to_grid("lat", step).cast("double").alias("lat"),
+        snap_to_grid("lon", step).cast("double").alias("lon"),
+        F.unix_seconds(F.date_trunc("hour", "time")).alias("dt"),
+        F.col("aqi").try_cast("double").alias("aqi_value"),
+    ).where(F.col("aqi_value").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    stations = snapped.groupBy("lat", "lon", "dt").agg(
+        F.count_distinct("uid").alias("stations"), F.avg("aqi_value").alias("station_aqi")
+    )
+    grid = lake.select("lat", "lon", "dt", aqi_pm25("pm2_5").alias("grid_aqi")).where(
+        F.col("grid_aqi").isNotNull()
+    )
+    joined = stations.join(grid, ["lat", "lon", "dt"])
+    return joined.select(
+        "lat",
+        "lon",
+        F.timestamp_seconds("dt").alias("hour"),
+        "stations",
+        "station_aqi",
+        "grid_aqi",
+        (F.col("station_aqi") - F.col("grid_aqi")).alias("difference"),
+    )

@@ -8,6 +8,8 @@ from airlake.oracle import ORACLE_SQL
 from tests.helpers import diff, duck, duck_rows, spark_rows
 
 JOB = {
+    "stale_station_clocks": jobs.stale_station_clocks,
+    "station_grid_comparison": jobs.station_grid_comparison,
     "decimal_readings": jobs.decimal_readings,
     "aqi_pm25_decimal": jobs.aqi_pm25_decimal_table,
     "snap_stations_to_grid": jobs.snap_stations_to_grid,
