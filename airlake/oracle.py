@@ -449,7 +449,45 @@ SELECT "partition", "offset", lat, lon,
 FROM ({_DECODED}) WHERE lat IS NOT NULL AND lon IS NOT NULL
 """
 
+VALIDATION_CHECKPOINT_SQL = f"""
+WITH f AS (
+  SELECT 'extract' AS suite, 'dt_not_null' AS rule, CASE WHEN dt IS NULL THEN 'null' END AS bad FROM staged_readings
+  UNION ALL
+  SELECT 'extract', 'aqi_level_between',
+         CASE WHEN aqi_level < 1 OR aqi_level > 5 THEN CAST(aqi_level AS VARCHAR) END FROM staged_readings
+  UNION ALL
+  SELECT 'extract', 'lat_in_grid',
+         CASE WHEN NOT isnan(lat) AND lat NOT IN {_GRID_LATS} THEN CAST(lat AS VARCHAR) END FROM staged_readings
+  UNION ALL
+  SELECT 'load', 'pm2_5_between',
+         CASE WHEN NOT isnan(pm2_5) AND (pm2_5 < 0 OR pm2_5 > 1000) THEN CAST(pm2_5 AS VARCHAR) END
+  FROM staged_readings
+  UNION ALL
+  SELECT 'load', 'dt_not_null', CASE WHEN dt IS NULL THEN 'null' END FROM staged_readings
+  UNION ALL
+  SELECT 'load', 'aqi_level_in_set',
+         CASE WHEN aqi_level NOT IN (1, 2, 3, 4, 5) THEN CAST(aqi_level AS VARCHAR) END FROM staged_readings
+)
+SELECT suite, rule, count(*) AS rows, count(bad) AS failed, count(bad) = 0 AS success,
+       list_sort(coalesce(list(DISTINCT bad) FILTER (WHERE bad IS NOT NULL), [])) AS unexpected
+FROM f GROUP BY suite, rule
+"""
+
+HOURLY_RASTER_SQL = f"""
+WITH r AS (
+  SELECT hour, lat, lon, pm2_5 AS v FROM ({HOURLY_SQL}) WHERE date = DATE '2025-04-15'
+), cells AS (
+  SELECT h AS hour, 8.0 + 0.25 * i AS lat, j, 102.0 + 0.25 * j AS lon
+  FROM range(24) t(h), range(63) a(i), range(35) b(j)
+)
+SELECT CAST(c.hour AS INTEGER) AS hour, c.lat, list(r.v ORDER BY c.j) AS "values"
+FROM cells c LEFT JOIN r ON r.hour = c.hour AND r.lat = c.lat AND r.lon = c.lon
+GROUP BY c.hour, c.lat ORDER BY c.hour, c.lat DESC
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "validation_checkpoint": VALIDATION_CHECKPOINT_SQL,
+    "hourly_raster": HOURLY_RASTER_SQL,
     "stale_station_clocks": STALE_STATION_CLOCKS_SQL,
     "station_grid_comparison": STATION_GRID_COMPARISON_SQL,
     "snap_stations_to_grid": SNAP_STATIONS_TO_GRID_SQL,
