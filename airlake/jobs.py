@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from airlake.functions import aqi_pm25, aqi_pm25_decimal, nan_to_null, to_decimal2
 from airlake.operators import audit, quality, stations
-from airlake.operators.grid import GridSpec, coordinate_grid
 from airlake.operators.readings import lake_rows, lake_view
 from airlake.operators.star import (
     daily_avg as build_daily_avg,
@@ -30,8 +29,8 @@ from airlake.operators.star import (
 )
 from airlake.plans import forecast, reports
 from airlake.plans.lake_load import load_into_lake
-from airlake.plans.star_load import load_star, next_cursor, read_dim, read_fact
-from airlake.schemas import CONCENTRATIONS, READING_COLUMNS
+from airlake.plans.star_load import load_star, next_cursor, read_fact
+from airlake.schemas import CONCENTRATIONS
 from airlake.session import work_dir
 from airlake.sources import history
 from airlake.sources.lake import partition_catalog as lake_catalog
@@ -335,11 +334,6 @@ def extraction_window(spark: SparkSession, root: str, now=None) -> DataFrame:
     return extraction_windows(spark, read_table(spark, root, "cell_cursors"), now or EXTRACTION_NOW)
 
 
-def grid_cells(spark: SparkSession, root: str) -> DataFrame:
-    """The request grid (2,205 cells by default)."""
-    return coordinate_grid(spark, GridSpec())
-
-
 # ---------------------------------------------------------------- stations
 
 

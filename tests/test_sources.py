@@ -14,8 +14,6 @@ from airlake.plans.lake_load import load_into_lake
 from airlake.plans.star_load import load_star, read_fact
 from airlake.plans.warehouse import MONTHLY_REPORT_TEXT, YEARLY_REPORT_TEXT, export_star, warehouse_query
 from airlake.operators.grid import GridSpec
-from airlake.plans import reports
-from airlake.schemas import HISTORY_RESPONSE_SCHEMA
 from airlake.sources.files import read_staging_lines
 from airlake.sources.history import fetch_history, flatten_history
 from airlake.sources.stations import fetch_station_boxes

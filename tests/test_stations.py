@@ -1,8 +1,6 @@
 import json
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from airlake.operators import stations
 from airlake.schemas import MESSAGE_SCHEMA
 from airlake.sources.stations import decode_messages, encode_messages, station_items
