@@ -36,17 +36,21 @@ def folder_date(year: str = "year", month: str = "month", day: str = "day") -> F
     return F.when(same, parsed)
 
 
-def write_days(rows: DataFrame, root: str, replace_days: bool = True) -> None:
+def write_days(rows: DataFrame, root: str, replace_days: bool = True, lay_out: bool = True) -> None:
     """Write lake rows (LAKE_COLUMNS + day parts) into day folders.
 
     With ``replace_days`` the day folders present in ``rows`` are replaced as
     a whole and every other day is left untouched (dynamic partition
-    overwrite). Rows are range-partitioned on (dt, lat, lon), so each task
-    writes a contiguous run of hours: few files per day, sorted for row-group
-    skipping, and a busy day is split over several tasks.
+    overwrite). With ``lay_out`` rows are range-partitioned on
+    (dt, lat, lon), so each task writes a contiguous run of hours: few files
+    per day, sorted for row-group skipping, and a busy day is split over
+    several tasks. Rows read back from files written that way already have
+    that layout and are written as they are.
     """
-    out = rows.select(*LAKE_COLUMNS, *DAY_PARTS).repartitionByRange("dt", "lat", "lon")
-    writer = out.sortWithinPartitions("dt", "lat", "lon").write.partitionBy(*DAY_PARTS)
+    out = rows.select(*LAKE_COLUMNS, *DAY_PARTS)
+    if lay_out:
+        out = out.repartitionByRange("dt", "lat", "lon").sortWithinPartitions("dt", "lat", "lon")
+    writer = out.write.partitionBy(*DAY_PARTS)
     if replace_days:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -141,17 +145,20 @@ def merge_batch(
         days = touched_days(batch)
         if not days:
             return [], 0
-        if _has_data(spark, root):
-            wanted = folder_date().isin([date(*d) for d in days])
-            existing = scan_lake(spark, root).where(wanted).select(*LAKE_COLUMNS, *DAY_PARTS)
-            merged = latest_per_hour(existing.unionByName(batch))
-        else:
-            merged = batch
+        if not _has_data(spark, root):
+            # Nothing to merge with: day folders are written once each by the
+            # job commit, and a rerun after a stop takes the merge path below.
+            written = batch.count()
+            write_days(batch, root, replace_days=True)
+            return days, int(written)
+        wanted = folder_date().isin([date(*d) for d in days])
+        existing = scan_lake(spark, root).where(wanted).select(*LAKE_COLUMNS, *DAY_PARTS)
+        merged = latest_per_hour(existing.unionByName(batch))
         write_days(merged, staging, replace_days=False)
     finally:
         batch.unpersist()
     staged = spark.read.schema(LAKE_SCHEMA).parquet(staging)
     # A Parquet row count is answered from file footers, without reading data.
     written = staged.count()
-    write_days(staged, root, replace_days=True)
+    write_days(staged, root, replace_days=True, lay_out=False)
     return days, int(written)
