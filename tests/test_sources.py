@@ -107,3 +107,14 @@ def test_sql_over_stored_star(spark, data_dir, scratch):
     assert spark_rows(monthly) == spark_rows(jobs.monthly_report(spark, root))
     export_star(spark, f"{scratch}/wh", f"{scratch}/export")
     assert spark_rows(read_fact(spark, f"{scratch}/export")) == spark_rows(read_fact(spark, f"{scratch}/wh"))
+
+
+def test_fetch_paces_each_caller(spark):
+    # Made-up transport that answers at once; pacing alone spaces the calls.
+    req = spark.createDataFrame([(16.0 + i * 0.25, 106.0, 100, 200) for i in range(6)],
+                                "lat DOUBLE, lon DOUBLE, start_dt BIGINT, end_dt BIGINT")
+    out = fetch_history(req, lambda *a: (200, {}, "{}"), parallelism=1, requests_per_second=10.0).collect()
+    times = sorted(r["requested_at"] for r in out)
+    assert len(times) == 6 and len({r["lat"] for r in out}) == 6
+    gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
+    assert min(gaps) >= 0.09
