@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +19,13 @@ from airlake.schemas import DAY_PARTS, LAKE_COLUMNS, LAKE_SCHEMA, READING_COLUMN
 
 
 def _has_data(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    """Whether ``root`` exists (the reader checks the path when it is
+    resolved, before any data is read)."""
+    try:
+        spark.read.schema("_probe INT").parquet(root)
+        return True
+    except AnalysisException:
+        return False
 
 
 def folder_date(year: str = "year", month: str = "month", day: str = "day") -> F.Column:
