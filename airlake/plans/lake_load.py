@@ -87,6 +87,26 @@ def load_into_lake(
     if on_failure not in ("report", "raise", "quarantine"):
         raise ValueError("on_failure must be report, raise or quarantine")
     quarantine_bad = quarantine_bad or on_failure == "quarantine"
+    if quarantine_bad:
+        # Validated, split and merged: three passes over the same batch.
+        staged = staged.persist()
+        try:
+            return _load(spark, staged, lake_root, state_root, True, grid, code_uri, on_failure)
+        finally:
+            staged.unpersist()
+    return _load(spark, staged, lake_root, state_root, False, grid, code_uri, on_failure)
+
+
+def _load(
+    spark: SparkSession,
+    staged: DataFrame,
+    lake_root: str,
+    state_root: str,
+    quarantine_bad: bool,
+    grid: GridSpec | None,
+    code_uri: str,
+    on_failure: str,
+) -> LoadResult:
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     # Rows read are counted while the validation pass scans the batch.
     read_obs = Observation("rows_read")

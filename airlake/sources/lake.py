@@ -45,15 +45,16 @@ def write_days(rows: DataFrame, root: str, replace_days: bool = True, lay_out: b
 
     With ``replace_days`` the day folders present in ``rows`` are replaced as
     a whole and every other day is left untouched (dynamic partition
-    overwrite). With ``lay_out`` rows are range-partitioned on
-    (dt, lat, lon), so each task writes a contiguous run of hours: few files
-    per day, sorted for row-group skipping, and a busy day is split over
-    several tasks. Rows read back from files written that way already have
-    that layout and are written as they are.
+    overwrite). With ``lay_out`` rows are rebalanced by day: adaptive
+    execution gathers each day into few tasks, splits a busy day over
+    several and merges small ones, so a day gets few files; rows are sorted
+    by (dt, lat, lon) within files for row-group skipping. Rows read back
+    from files written that way already have that layout and are written as
+    they are.
     """
     out = rows.select(*LAKE_COLUMNS, *DAY_PARTS)
     if lay_out:
-        out = out.repartitionByRange("dt", "lat", "lon").sortWithinPartitions("dt", "lat", "lon")
+        out = out.hint("rebalance", *DAY_PARTS).sortWithinPartitions("dt", "lat", "lon")
     writer = out.write.partitionBy(*DAY_PARTS)
     if replace_days:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
