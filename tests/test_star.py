@@ -119,3 +119,30 @@ def test_forecast_training_laws(spark, data_dir):
     assert h["train_rows"] + h["test_rows"] == len(out) and h["reloaded_equal"] and h["mse"] >= 0
     days = jobs.forecast_day(spark, root).collect()
     assert len(days) == 24 and {r["day_of_week"] for r in days} == {7}
+
+
+def test_star_load_stops_on_location_collision(spark, scratch):
+    import pytest
+    from datetime import datetime
+
+    from airlake.plans.lake_load import load_into_lake
+    from airlake.plans.star_load import LocationKeyCollision, load_star
+    from airlake.schemas import STAGED_SCHEMA
+
+    # Two cells whose 32-bit keys collide, found by brute force over
+    # two-place coordinates.
+    a, b = (8.07, 109.86), (8.19, 102.82)
+    assert location_id(*a) == location_id(*b) == 77489395
+    rows = [
+        (1749279600, lat, lon, 300.0, 0.1, 5.0, 60.0, 2.0, 20.0, 30.0, 1.0, 2, datetime(2025, 6, 8))
+        for lat, lon in (a, b)
+    ]
+    lake = f"{scratch}/lake"
+    load_into_lake(spark, spark.createDataFrame(rows, STAGED_SCHEMA), lake, scratch)
+    with pytest.raises(LocationKeyCollision):
+        load_star(spark, lake, f"{scratch}/wh")
+    from airlake.operators.star import dim_location
+    from airlake.sources.lake import scan_lake
+
+    pairs = location_collisions(dim_location(scan_lake(spark, lake))).collect()
+    assert [(p["lat_a"], p["lon_a"], p["lat_b"], p["lon_b"]) for p in pairs] == [(8.07, 109.86, 8.19, 102.82)]
