@@ -82,3 +82,46 @@ def extract_history(spark: SparkSession, responses: DataFrame, state_root: str)
         F.col("end_dt").cast("string").alias("cursor"),
         F.current_timestamp().alias("updated_at"),
     ).write.mode("append").parquet(f"{state_root}/cursors")
+
+
+def run_extraction(
+    spark: SparkSession,
+    cursors: DataFrame,
+    transport,
+    state_root: str,
+    now: datetime | str | int,
+    grid: GridSpec | None = None,
+    parallelism: int | None = None,
+    requests_per_second: float | None = None,
+    max_attempts: int = 5,
+) -> DataFrame:
+    """One scheduled extraction, end to end.
+
+    Windows come from the current cursors and ``now``; cells whose window is
+    empty (start after end) are skipped. Every request is sent from the
+    executors (``parallelism`` concurrent callers sharing
+    ``requests_per_second``), every attempt is landed raw under
+    ``<state_root>/replies`` with a request id, and the landed replies are
+    then flattened into staging with the extract suite and cursors, as in
+    ``extract_history``. Returns the landed replies of this run.
+    """
+    from airlake.sources.history import fetch_history
+
+    windows = extraction_windows(spark, cursors, now, grid).where(F.col("start_dt") <= F.col("end_dt"))
+    replies = fetch_history(
+        windows,
+        transport,
+        max_attempts=max_attempts,
+        parallelism=parallelism,
+        requests_per_second=requests_per_second,
+    )
+    landed_path = f"{state_root}/replies"
+    run = datetime.now().strftime("%Y%m%d%H%M%S%f")
+    keyed = replies.withColumn(
+        "request_id",
+        F.xxhash64(F.lit(run), "lat", "lon", "start_dt", "end_dt", "attempt"),
+    )
+    keyed.write.mode("append").parquet(f"{landed_path}/run={run}")
+    landed = spark.read.parquet(f"{landed_path}/run={run}")
+    extract_history(spark, landed, state_root)
+    return landed

@@ -118,3 +118,24 @@ def test_fetch_paces_each_caller(spark):
     assert len(times) == 6 and len({r["lat"] for r in out}) == 6
     gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
     assert min(gaps) >= 0.09
+
+
+def test_run_extraction_end_to_end(spark, scratch):
+    from airlake.plans.extract import current_cursors, run_extraction
+
+    grid = GridSpec(16.0, 16.25, 106.0, 106.0, 0.25)
+
+    def transport(lat, lon, start, end):
+        # Made-up history service: two hourly entries per window.
+        entries = [{"dt": start + 3600 * i, "main": {"aqi": 2}, "components": {"pm2_5": 10.0 + i}} for i in range(2)]
+        return 200, {}, json.dumps({"coord": {"lat": lat, "lon": lon}, "list": entries})
+
+    cursors = spark.createDataFrame([(16.0, 106.0, "1751238000", datetime(2025, 6, 30))],
+                                    "lat DOUBLE, lon DOUBLE, cursor STRING, updated_at TIMESTAMP")
+    landed = run_extraction(spark, cursors, transport, scratch, "2025-07-01T23:30:00Z", grid=grid, parallelism=2)
+    assert landed.count() == 2
+    staged = spark.read.parquet(f"{scratch}/staged_rows")
+    assert staged.count() == 4
+    new = spark.read.parquet(f"{scratch}/cursors").unionByName(cursors)
+    cur = {(r["lat"], r["lon"]): r["start_dt"] for r in current_cursors(new).collect()}
+    assert cur == {(16.0, 106.0): 1751410800, (16.25, 106.0): 1751410800}
