@@ -100,3 +100,38 @@ def station_poll_stream(spark: SparkSession, source: type[DataSource]) -> DataFr
     """Register ``source`` and return its stream of raw poll replies."""
     spark.dataSource.register(source)
     return spark.readStream.format(source.name()).load()
+
+
+def start_station_feed(
+    spark: SparkSession,
+    source: type[DataSource],
+    root: str,
+    trigger: str | None = "10 seconds",
+    kafka_options: dict[str, str] | None = None,
+):
+    """Start the station feed as two checkpointed queries under ``root``.
+
+    The first lands every poll reply raw in ``<root>/replies``; the second
+    reads the landed replies as they appear and publishes one keyed message
+    per reported station (to Kafka with ``kafka_options``, else to
+    ``<root>/messages``). Landing first means a restarted publisher never
+    needs the service again. Returns both queries.
+    """
+    from airlake.schemas import STATION_RESPONSE_SCHEMA
+    from airlake.streaming.common import stream_table, with_trigger
+    from airlake.streaming.stations import publish_station_replies
+
+    polls = station_poll_stream(spark, source).withColumnRenamed("poll_no", "poll_id")
+    writer = (
+        polls.writeStream.format("parquet")
+        .option("path", f"{root}/replies")
+        .option("checkpointLocation", f"{root}/checkpoints/replies")
+    )
+    landing = with_trigger(writer, trigger).start()
+    if trigger is None or trigger == "available-now":
+        landing.awaitTermination()
+    landed = stream_table(spark, f"{root}/replies", STATION_RESPONSE_SCHEMA)
+    publishing = publish_station_replies(
+        landed, f"{root}/messages", f"{root}/checkpoints/messages", trigger, kafka_options
+    )
+    return landing, publishing
