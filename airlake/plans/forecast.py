@@ -32,6 +32,9 @@ class ForestParams:
     feature_subset: str = "all"
     seed: int = 42
     test_fraction: float = 0.2
+    # Keep each row's current node per tree between levels instead of
+    # walking every tree from the root again: cheaper for deep trees.
+    cache_node_ids: bool = True
 
 
 def split_rows(rows: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
@@ -58,6 +61,7 @@ def fit_forest(train: DataFrame, params: ForestParams = ForestParams()) -> Pipel
         maxBins=params.max_bins,
         featureSubsetStrategy=params.feature_subset,
         seed=params.seed,
+        cacheNodeIds=params.cache_node_ids,
     )
     return Pipeline(stages=[assembler, forest]).fit(train)
 
