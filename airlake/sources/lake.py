@@ -123,13 +123,13 @@ def scan_parquet_tree(spark: SparkSession, root: str, columns: list[str] | None
     )
 
 
-def touched_days(batch: DataFrame) -> list[tuple[int, int, int]]:
-    """Distinct (year, month, day) of a batch of lake rows.
+def touched_days(batch: DataFrame) -> dict[tuple[int, int, int], int]:
+    """Rows per (year, month, day) of a batch of lake rows.
 
-    The list is bounded by the number of calendar days the batch spans, so it
-    is safe to bring to the driver and turn into a partition filter.
+    One entry per calendar day the batch spans, so the result is bounded and
+    safe to bring to the driver and turn into a partition filter.
     """
-    return [tuple(r) for r in batch.select(*DAY_PARTS).distinct().collect()]
+    return {tuple(r[:3]): r[3] for r in batch.groupBy(*DAY_PARTS).count().collect()}
 
 
 def merge_batch(
@@ -147,15 +147,15 @@ def merge_batch(
     batch = with_day_parts(latest_per_hour(normalize_readings(staged_batch)))
     batch = batch.select(*LAKE_COLUMNS, *DAY_PARTS).persist()
     try:
-        days = touched_days(batch)
+        counts = touched_days(batch)
+        days = sorted(counts)
         if not days:
             return [], 0
         if not _has_data(spark, root):
             # Nothing to merge with: day folders are written once each by the
             # job commit, and a rerun after a stop takes the merge path below.
-            written = batch.count()
             write_days(batch, root, replace_days=True)
-            return days, int(written)
+            return days, int(sum(counts.values()))
         wanted = folder_date().isin([date(*d) for d in days])
         existing = scan_lake(spark, root).where(wanted).select(*LAKE_COLUMNS, *DAY_PARTS)
         merged = latest_per_hour(existing.unionByName(batch))
