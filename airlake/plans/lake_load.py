@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,29 +108,30 @@ def _load(
     on_failure: str,
 ) -> LoadResult:
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    # Rows read are counted while the validation pass scans the batch.
-    read_obs = Observation("rows_read")
-    observed = staged.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    checks = daily_validation(observed).withColumn("load_id", F.lit(run_id))
-    checks.write.mode("append").parquet(f"{state_root}/validation")
-    rows_read = int(read_obs.get["n"])
-    if on_failure == "raise":
-        stored = spark.read.parquet(f"{state_root}/validation").where(
-            (F.col("load_id") == run_id) & (F.col("rule") == "suite") & ~F.col("success")
-        )
-        bad_days = stored.count()
-        if bad_days:
-            raise ValidationFailed(f"{bad_days} day(s) failed validation; lake unchanged")
+    # One pass over the batch: the suite per UTC day, plus a group for rows
+    # without dt, whose counts give the rows read. The result has a handful
+    # of rows per calendar day.
+    per_day = run_suite_by(staged, [utc_date_of_epoch("dt").alias("date")], load_rules()).persist()
+    try:
+        per_day.where(F.col("date").isNotNull()).withColumn("load_id", F.lit(run_id)).write.mode(
+            "append"
+        ).parquet(f"{state_root}/validation")
+        totals = per_day.where(F.col("rule") == "suite").agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+            F.count_if(F.col("date").isNotNull() & ~F.col("success")).alias("bad_days"),
+        ).first()
+    finally:
+        per_day.unpersist()
+    rows_read = int(totals["rows"])
+    if on_failure == "raise" and totals["bad_days"]:
+        raise ValidationFailed(f"{totals['bad_days']} day(s) failed validation; lake unchanged")
 
     bad_count = 0
     batch = staged
     if quarantine_bad:
         bad, good = quarantine(staged, quarantine_rules(grid))
-        qobs = Observation("quarantined")
-        bad.observe(qobs, F.count(F.lit(1)).alias("n")).withColumn(
-            "load_id", F.lit(run_id)
-        ).write.mode("append").parquet(f"{state_root}/quarantine")
-        bad_count = int(qobs.get["n"])
+        bad_count = bad.count()
+        bad.withColumn("load_id", F.lit(run_id)).write.mode("append").parquet(f"{state_root}/quarantine")
         batch = good
 
     days, written = merge_batch(spark, batch, lake_root, f"{state_root}/staging/{run_id}")
