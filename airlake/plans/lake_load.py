@@ -109,19 +109,19 @@ def _load(
 ) -> LoadResult:
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     # One pass over the batch: the suite per UTC day, plus a group for rows
-    # without dt, whose counts give the rows read. The result has a handful
-    # of rows per calendar day.
-    per_day = run_suite_by(staged, [utc_date_of_epoch("dt").alias("date")], load_rules()).persist()
-    try:
-        per_day.where(F.col("date").isNotNull()).withColumn("load_id", F.lit(run_id)).write.mode(
+    # without dt, whose counts give the rows read. The result has four rows
+    # per calendar day, so it is collected rather than cached.
+    suite = run_suite_by(staged, [utc_date_of_epoch("dt").alias("date")], load_rules())
+    per_day = suite.collect()
+    dated = [r for r in per_day if r["date"] is not None]
+    if dated:
+        spark.createDataFrame(dated, suite.schema).withColumn("load_id", F.lit(run_id)).write.mode(
             "append"
         ).parquet(f"{state_root}/validation")
-        totals = per_day.where(F.col("rule") == "suite").agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-            F.count_if(F.col("date").isNotNull() & ~F.col("success")).alias("bad_days"),
-        ).first()
-    finally:
-        per_day.unpersist()
+    totals = {
+        "rows": sum(r["rows"] for r in per_day if r["rule"] == "suite"),
+        "bad_days": sum(1 for r in dated if r["rule"] == "suite" and not r["success"]),
+    }
     rows_read = int(totals["rows"])
     if on_failure == "raise" and totals["bad_days"]:
         raise ValidationFailed(f"{totals['bad_days']} day(s) failed validation; lake unchanged")

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlake.functions import utc_date_of_epoch
 from airlake.operators.readings import latest_per_hour, normalize_readings, with_day_parts
 from airlake.schemas import DAY_PARTS, LAKE_COLUMNS, LAKE_SCHEMA, READING_COLUMNS
 
@@ -123,13 +124,23 @@ def scan_parquet_tree(spark: SparkSession, root: str, columns: list[str] | None
     )
 
 
-def touched_days(batch: DataFrame) -> dict[tuple[int, int, int], int]:
-    """Rows per (year, month, day) of a batch of lake rows.
+def touched_days(staged: DataFrame) -> list[tuple[int, int, int]]:
+    """Distinct UTC (year, month, day) of the ``dt`` of staged rows.
 
-    One entry per calendar day the batch spans, so the result is bounded and
-    safe to bring to the driver and turn into a partition filter.
+    Only ``dt`` is read. The list has one entry per calendar day the batch
+    spans, so it is bounded and safe to bring to the driver and turn into a
+    partition filter.
     """
-    return {tuple(r[:3]): r[3] for r in batch.groupBy(*DAY_PARTS).count().collect()}
+    d = utc_date_of_epoch("dt")
+    days = staged.where(F.col("dt").isNotNull()).select(
+        F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")
+    )
+    return sorted(tuple(r) for r in days.distinct().collect())
+
+
+def count_days(spark: SparkSession, root: str, days: list) -> int:
+    """Rows stored in the given day folders (answered from file footers)."""
+    return scan_lake(spark, root).where(folder_date().isin([date(*d) for d in days])).count()
 
 
 def merge_batch(
@@ -144,24 +155,20 @@ def merge_batch(
     leaves it unchanged. Returns the touched days and the number of rows
     written to them.
     """
+    days = touched_days(staged_batch)
+    if not days:
+        return [], 0
     batch = with_day_parts(latest_per_hour(normalize_readings(staged_batch)))
-    batch = batch.select(*LAKE_COLUMNS, *DAY_PARTS).persist()
-    try:
-        counts = touched_days(batch)
-        days = sorted(counts)
-        if not days:
-            return [], 0
-        if not _has_data(spark, root):
-            # Nothing to merge with: day folders are written once each by the
-            # job commit, and a rerun after a stop takes the merge path below.
-            write_days(batch, root, replace_days=True)
-            return days, int(sum(counts.values()))
-        wanted = folder_date().isin([date(*d) for d in days])
-        existing = scan_lake(spark, root).where(wanted).select(*LAKE_COLUMNS, *DAY_PARTS)
-        merged = latest_per_hour(existing.unionByName(batch))
-        write_days(merged, staging, replace_days=False)
-    finally:
-        batch.unpersist()
+    batch = batch.select(*LAKE_COLUMNS, *DAY_PARTS)
+    if not _has_data(spark, root):
+        # Nothing to merge with: day folders are written once each by the
+        # job commit, and a rerun after a stop takes the merge path below.
+        write_days(batch, root, replace_days=True)
+        return days, count_days(spark, root, days)
+    wanted = folder_date().isin([date(*d) for d in days])
+    existing = scan_lake(spark, root).where(wanted).select(*LAKE_COLUMNS, *DAY_PARTS)
+    merged = latest_per_hour(existing.unionByName(batch))
+    write_days(merged, staging, replace_days=False)
     staged = spark.read.schema(LAKE_SCHEMA).parquet(staging)
     # A Parquet row count is answered from file footers, without reading data.
     written = staged.count()
