@@ -123,12 +123,10 @@ def fact_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_star_view(spark: SparkSession, root: str) -> DataFrame:
-    """Fact joined to both dimensions; the dimensions are appended to twice
-    here, as repeated loads would, to show the join does not repeat rows."""
+    """Fact joined to both dimensions, one row per fact row (dimension rows
+    stored twice never repeat a fact row)."""
     lk = lake(spark, root)
-    dims_d = build_dim_date(lk)
-    dims_l = build_dim_location(lk)
-    view = star_view(fact_air_quality(lk), dims_d.unionByName(dims_d), dims_l.unionByName(dims_l))
+    view = star_view(fact_air_quality(lk), build_dim_date(lk), build_dim_location(lk))
     return view.select(
         "date", "lat", "lon", "hour", "aqi", "pm2_5", "pm10", "o3", "so2", "no2", "co", "aqi_level"
     )

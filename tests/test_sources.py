@@ -99,7 +99,7 @@ def test_sql_over_stored_star(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     load_into_lake(spark, read_table(spark, root, "staged_readings"), f"{scratch}/lake", scratch)
     load_star(spark, f"{scratch}/lake", f"{scratch}/wh")
-    # Dimensions appended twice must not repeat report rows.
+    # A full reload leaves the stored tables, and so the reports, unchanged.
     load_star(spark, f"{scratch}/lake", f"{scratch}/wh", start=date(1970, 1, 1))
     sql = warehouse_query(spark, f"{scratch}/wh", YEARLY_REPORT_TEXT, year=2025, lat=16.0, lon=106.0)
     assert spark_rows(sql) == spark_rows(jobs.yearly_report(spark, root))

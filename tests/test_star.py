@@ -146,3 +146,16 @@ def test_star_load_stops_on_location_collision(spark, scratch):
 
     pairs = location_collisions(dim_location(scan_lake(spark, lake))).collect()
     assert [(p["lat_a"], p["lon_a"], p["lat_b"], p["lon_b"]) for p in pairs] == [(8.07, 109.86, 8.19, 102.82)]
+
+
+def test_star_view_ignores_repeated_dimension_rows(spark, data_dir):
+    from airlake.operators.star import dim_date, dim_location, fact_air_quality, star_view
+
+    lake = jobs.lake(spark, f"{data_dir}/sf0.001")
+    fact = fact_air_quality(lake)
+    dates, cells = dim_date(lake), dim_location(lake)
+    once = star_view(fact, dates, cells)
+    # Dimension rows stored twice, as an append without a key check would.
+    twice = star_view(fact, dates.unionByName(dates), cells.unionByName(cells))
+    assert twice.count() == fact.count()
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
