@@ -155,9 +155,16 @@ def daily_report(spark: SparkSession, root: str, day=None, lat=None, lon=None) -
 
 
 def daily_report_by_coordinates(spark: SparkSession, root: str, day=None, lat=None, lon=None) -> DataFrame:
+    """The daily report through the star view. The cell's coordinate band
+    and the day's hours are pushed to the scan first; the view of those rows
+    holds exactly the fact rows the report keeps."""
     d0, la0, lo0 = DAILY_REPORT_DEFAULT
     day, lat, lon = day or d0, lat if lat is not None else la0, lon if lon is not None else lo0
-    return reports.daily_report_by_coordinates(hourly_star_view(spark, root), day, lat, lon)
+    d = date.fromisoformat(str(day))
+    start = int((d - date(1970, 1, 1)).days) * 86400
+    rows = _cell_rows(spark, root, lat, lon).where(F.col("dt").between(start, start + 86399))
+    view = star_view(fact_air_quality(rows), build_dim_date(rows), build_dim_location(rows))
+    return reports.daily_report_by_coordinates(view, d, lat, lon)
 
 
 def monthly_report(spark: SparkSession, root: str, year=None, month=None, lat=None, lon=None) -> DataFrame:
