@@ -27,7 +27,7 @@ from airlake.llm.words import folded_words
 #: Expressions are hashed to this many places for words and as many for pairs,
 #: which bounds the size of the models whatever the vocabulary.
 PLACES = 1 << 18
-DISCOUNT = 4.0
+DISCOUNT = 3.0
 #: At most about this many labelled rows are used; they are chosen by hash.
 LABELLED_ROWS = 500_000
 
