@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from airlake.functions import aqi_pm25, aqi_pm25_decimal, nan_to_null, to_decimal2
 from airlake.operators import audit, quality, stations
-from airlake.operators.readings import lake_rows, lake_view
+from airlake.operators.readings import lake_rows, lake_view, normalize_readings, with_day_parts
 from airlake.operators.star import (
     daily_avg as build_daily_avg,
+    daily_avg_by_cell,
     dim_date as build_dim_date,
     dim_location as build_dim_location,
     fact_air_quality,
@@ -29,7 +30,7 @@ from airlake.operators.star import (
 )
 from airlake.plans import forecast, reports
 from airlake.plans.lake_load import load_into_lake
-from airlake.plans.star_load import load_star, next_cursor, read_fact
+from airlake.plans.star_load import LocationKeyCollision, load_star, next_cursor, read_fact
 from airlake.schemas import CONCENTRATIONS
 from airlake.session import work_dir
 from airlake.sources import history
@@ -71,6 +72,12 @@ def lake(spark: SparkSession, root: str) -> DataFrame:
     return lake_view(lake_rows(staged(spark, root)))
 
 
+def every_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized readings with repeated hours, for what does not depend on the
+    copy that wins, such as the distinct cells and dates."""
+    return lake_view(with_day_parts(normalize_readings(staged(spark, root))))
+
+
 def fact(spark: SparkSession, root: str) -> DataFrame:
     return fact_air_quality(lake(spark, root))
 
@@ -101,11 +108,11 @@ def decimal_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
-    return build_dim_location(lake(spark, root))
+    return build_dim_location(every_reading(spark, root))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return build_dim_date(lake(spark, root))
+    return build_dim_date(every_reading(spark, root))
 
 
 def daily_avg(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +133,10 @@ def hourly_star_view(spark: SparkSession, root: str) -> DataFrame:
     """Fact joined to both dimensions, one row per fact row (dimension rows
     stored twice never repeat a fact row)."""
     lk = lake(spark, root)
-    view = star_view(fact_air_quality(lk), build_dim_date(lk), build_dim_location(lk))
+    cells = dim_location(spark, root)
+    if not location_collisions(cells).isEmpty():
+        raise LocationKeyCollision("two cells share a location_id; the star cannot tell them apart")
+    view = star_view(fact_air_quality(lk), dim_date(spark, root), cells)
     return view.select(
         "date", "lat", "lon", "hour", "aqi", "pm2_5", "pm10", "o3", "so2", "no2", "co", "aqi_level"
     )
@@ -184,14 +194,12 @@ def yearly_report(spark: SparkSession, root: str, year=None, lat=None, lon=None)
 
 
 def monthly_means_all_cells(spark: SparkSession, root: str) -> DataFrame:
-    lk = lake(spark, root)
-    return reports.monthly_means_all_cells(build_daily_avg(fact_air_quality(lk)), build_dim_location(lk))
+    return reports.monthly_means_all_cells(daily_avg_by_cell(lake(spark, root)))
 
 
 def monthly_exceedance_days(spark: SparkSession, root: str) -> DataFrame:
     """Days per cell and month over AQI 100 and 150, and the worst day."""
-    lk = lake(spark, root)
-    return reports.monthly_exceedance_days(build_daily_avg(fact_air_quality(lk)), build_dim_location(lk))
+    return reports.monthly_exceedance_days(daily_avg_by_cell(lake(spark, root)))
 
 
 def daily_aqi_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -94,6 +94,20 @@ def daily_avg(fact: DataFrame) -> DataFrame:
     )
 
 
+def daily_avg_by_cell(lake: DataFrame, fallback: float | None = 8.5) -> DataFrame:
+    """The daily means of lake rows per (date_id, lat, lon).
+
+    Cells are told apart by their coordinates, so two cells whose hash keys
+    collide keep their own means.
+    """
+    hourly = lake.withColumns(
+        {"date_id": date_key(utc_date_of_epoch("dt")), "aqi": aqi_pm25("pm2_5", fallback)}
+    )
+    return hourly.groupBy("date_id", "lat", "lon").agg(
+        *[F.avg(c).alias(f"daily_avg_{c}") for c in DAILY_MEASURES]
+    )
+
+
 def star_view(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
     """Fact rows joined to both dimensions, one output row per fact row.
 

@@ -90,13 +90,12 @@ def yearly_report(daily: DataFrame, year: int, lat: float, lon: float) -> DataFr
     return _monthly_means(rows, [month]).select("month", "avg_aqi", "avg_so2", "avg_no2").orderBy("month")
 
 
-def monthly_means_all_cells(daily: DataFrame, locations: DataFrame) -> DataFrame:
-    """The yearly report's monthly means for every cell and month at once."""
+def monthly_means_all_cells(daily: DataFrame) -> DataFrame:
+    """The yearly report's monthly means for every cell and month at once,
+    from daily means per cell coordinates."""
     year = (F.col("date_id") / 10000).cast("int").alias("year")
     month = (F.pmod(F.col("date_id"), F.lit(10000)) / 100).cast("int").alias("month")
-    means = _monthly_means(daily, ["location_id", year, month])
-    loc = locations.dropDuplicates(["location_id"]).select("location_id", "lat", "lon")
-    return means.join(loc, "location_id").select(
+    return _monthly_means(daily, ["lat", "lon", year, month]).select(
         "lat", "lon", "year", "month", "days", "avg_aqi", "avg_so2", "avg_no2"
     )
 
@@ -199,7 +198,7 @@ def readings_preview(lake: DataFrame, n: int = 20) -> DataFrame:
     return lake.select(*READING_COLUMNS).orderBy("dt", "lat", "lon").limit(n)
 
 
-def monthly_exceedance_days(daily: DataFrame, locations: DataFrame) -> DataFrame:
+def monthly_exceedance_days(daily: DataFrame) -> DataFrame:
     """Per cell and month: days with a daily mean, days whose mean AQI is over
     100 (unhealthy for sensitive groups) and over 150 (unhealthy), and the
     worst day (highest daily mean AQI; the earliest such day on ties).
@@ -211,15 +210,14 @@ def monthly_exceedance_days(daily: DataFrame, locations: DataFrame) -> DataFrame
     year = (F.col("date_id") / 10000).cast("int").alias("year")
     month = (F.pmod(F.col("date_id"), F.lit(10000)) / 100).cast("int").alias("month")
     worst_key = F.when(aqi.isNotNull(), F.struct(aqi, -F.col("date_id")))
-    agg = daily.groupBy("location_id", year, month).agg(
+    agg = daily.groupBy("lat", "lon", year, month).agg(
         F.count(F.lit(1)).alias("days"),
         F.count_if(aqi > 100).alias("days_over_100"),
         F.count_if(aqi > 150).alias("days_over_150"),
         F.max_by("date_id", worst_key).alias("worst_date_id"),
         F.max(aqi).alias("worst_aqi"),
     )
-    loc = locations.dropDuplicates(["location_id"]).select("location_id", "lat", "lon")
-    return agg.join(loc, "location_id").select(
+    return agg.select(
         "lat",
         "lon",
         "year",

@@ -2,8 +2,7 @@
 
 The stored tables are registered as temporary views and queried with
 ``spark.sql`` and named parameters, so values are bound, never pasted into
-the text. The report statements below are the SQL form of the DataFrame
-reports in ``airlake.plans.reports``; Catalyst plans both the same way.
+the text. Ready-made reports are in ``airlake.plans.reports``.
 """
 
 from __future__ import annotations
@@ -18,37 +17,6 @@ from airlake.plans.star_load import (
     read_fact,
 )
 
-YEARLY_REPORT_TEXT = """
-SELECT d.month,
-       round(avg(a.daily_avg_aqi), 2) AS avg_aqi,
-       round(avg(a.daily_avg_so2), 2) AS avg_so2,
-       round(avg(a.daily_avg_no2), 2) AS avg_no2
-FROM daily_avg a
-JOIN (SELECT DISTINCT date_id, year, month FROM dim_date) d ON a.date_id = d.date_id
-JOIN (SELECT DISTINCT location_id, lat, lon FROM dim_location) l ON a.location_id = l.location_id
-WHERE d.year = :year AND l.lat = :lat AND l.lon = :lon
-GROUP BY d.month
-ORDER BY d.month
-"""
-
-MONTHLY_REPORT_TEXT = """
-SELECT d.date, a.daily_avg_aqi, a.daily_avg_so2, a.daily_avg_no2, a.daily_avg_co, a.daily_avg_o3
-FROM daily_avg a
-JOIN (SELECT DISTINCT date_id, date, year, month FROM dim_date) d ON a.date_id = d.date_id
-JOIN (SELECT DISTINCT location_id, lat, lon FROM dim_location) l ON a.location_id = l.location_id
-WHERE d.year = :year AND d.month = :month AND l.lat = :lat AND l.lon = :lon
-ORDER BY d.date
-"""
-
-DAILY_REPORT_TEXT = """
-SELECT f.hour, f.aqi, f.so2, f.no2, f.co
-FROM fact_air_quality f
-JOIN (SELECT DISTINCT date_id, date FROM dim_date) d ON f.date_id = d.date_id
-JOIN (SELECT DISTINCT location_id, lat, lon FROM dim_location) l ON f.location_id = l.location_id
-WHERE d.date = :day AND l.lat = :lat AND l.lon = :lon
-ORDER BY f.hour
-"""
-
 
 def register_star(spark: SparkSession, warehouse_root: str) -> None:
     """Register the stored star tables as temporary views."""

@@ -13,12 +13,18 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airlake.functions import utc_date_of_epoch
 from airlake.operators.readings import latest_per_hour, normalize_readings, with_day_parts
 from airlake.schemas import DAY_PARTS, LAKE_COLUMNS, LAKE_SCHEMA, READING_COLUMNS
 
 
+#: Folder in the lake that records a staged merge; Spark's scans skip its name.
+MERGE_RECORD = "_merge"
+MERGE_DDL = "staging string, days array<date>"
+
+
 def _has_data(spark: SparkSession, root: str) -> bool:
     """Whether ``root`` exists (the reader checks the path when it is
     resolved, before any data is read)."""
@@ -64,6 +70,35 @@ def write_days(rows: DataFrame, root: str, replace_days: bool = True, lay_out: b
     writer.parquet(root)
 
 
+def _day_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of all folders whose names are a date; stray folders are ignored."""
+    schema = StructType([StructField(f.name, StringType()) if f.name in DAY_PARTS else f for f in LAKE_SCHEMA])
+    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    parts = {part: F.col(part).try_cast("int") for part in DAY_PARTS}
+    return df.withColumns(parts).where(folder_date().isNotNull())
+
+
+def pending_merge(spark: SparkSession, root: str) -> tuple[str, list[date]] | None:
+    """Staging path and days of a merge that is staged but not yet switched in."""
+    record = f"{root}/{MERGE_RECORD}"
+    if not _has_data(spark, record):
+        return None
+    row = spark.read.schema(MERGE_DDL).parquet(record).first()
+    return (row["staging"], row["days"]) if row else None
+
+
+def finish_merge(spark: SparkSession, root: str) -> None:
+    """Switch the days of a staged merge into the lake, if there is one.
+
+    Until the record is cleared, readers take these days from staging, so a
+    stop at any point leaves them whole and the switch can be done again.
+    """
+    if unfinished := pending_merge(spark, root):
+        staged = spark.read.schema(LAKE_SCHEMA).parquet(unfinished[0])
+        write_days(staged, root, replace_days=True, lay_out=False)
+        spark.createDataFrame([], MERGE_DDL).write.mode("overwrite").parquet(f"{root}/{MERGE_RECORD}")
+
+
 def scan_lake(
     spark: SparkSession,
     root: str,
@@ -75,7 +110,11 @@ def scan_lake(
     The day filter is on partition columns only, so Spark prunes folders and
     never opens files of other days. Day parts come from the folder names.
     """
-    df = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(root)
+    df = _day_folders(spark, root)
+    if unfinished := pending_merge(spark, root):
+        staging, days = unfinished
+        staged = spark.read.schema(LAKE_SCHEMA).parquet(staging)
+        df = df.where(~folder_date().isin(days)).unionByName(staged)
     d = folder_date()
     if first is not None:
         df = df.where(d >= F.lit(str(first)).cast("date"))
@@ -91,7 +130,7 @@ def scan_lake_or_empty(spark: SparkSession, root: str, **kw) -> DataFrame:
     return scan_lake(spark, root, **kw)
 
 
-def partition_catalog(spark: SparkSession, root: str, start: date | str) -> DataFrame:
+def partition_catalog(spark: SparkSession, root: str, start: date | str | None = None) -> DataFrame:
     """Day folders holding rows, dated on or after ``start``, newest first.
 
     Dates come from folder names compared as dates (so 2025-10-1 is later than
@@ -113,8 +152,6 @@ def scan_parquet_tree(spark: SparkSession, root: str, columns: list[str] | None
     cols = columns or READING_COLUMNS
     schema = LAKE_SCHEMA
     fields = [f for f in schema.fields if f.name in cols]
-    from pyspark.sql.types import StructType
-
     return (
         spark.read.schema(StructType(fields))
         .option("recursiveFileLookup", "true")
@@ -150,11 +187,12 @@ def merge_batch(
 
     Only the day folders the batch touches are read and replaced; hours of
     those days that the batch lacks are kept. The merged days are first
-    written to ``staging`` (a fresh folder) and then swapped in, so the lake
-    is never read and overwritten by one job and a rerun of the same batch
-    leaves it unchanged. Returns the touched days and the number of rows
+    written to ``staging`` (a fresh folder), recorded, and then swapped in, so
+    the lake is never read and overwritten by one job, a stopped swap loses
+    nothing, and a rerun of the same batch leaves it unchanged. Returns the touched days and the number of rows
     written to them.
     """
+    finish_merge(spark, root)
     days = touched_days(staged_batch)
     if not days:
         return [], 0
@@ -169,8 +207,9 @@ def merge_batch(
     existing = scan_lake(spark, root).where(wanted).select(*LAKE_COLUMNS, *DAY_PARTS)
     merged = latest_per_hour(existing.unionByName(batch))
     write_days(merged, staging, replace_days=False)
-    staged = spark.read.schema(LAKE_SCHEMA).parquet(staging)
     # A Parquet row count is answered from file footers, without reading data.
-    written = staged.count()
-    write_days(staged, root, replace_days=True, lay_out=False)
+    written = spark.read.schema(LAKE_SCHEMA).parquet(staging).count()
+    record = spark.createDataFrame([(staging, [date(*d) for d in days])], MERGE_DDL)
+    record.coalesce(1).write.mode("overwrite").parquet(f"{root}/{MERGE_RECORD}")
+    finish_merge(spark, root)
     return days, int(written)

@@ -86,6 +86,10 @@ def encode_messages(items: DataFrame) -> DataFrame:
     )
 
 
+#: ISO-8601 text with a date, a time and an offset.
+FULL_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)\s*$"
+
+
 def decode_messages(messages: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Typed station rows of topic messages, one per message, identified by
     ``keys`` (partition and offset by default).
@@ -96,16 +100,20 @@ def decode_messages(messages: DataFrame, keys: tuple[str, ...] = ("partition", "
     ISO-8601 text with its offset; unparseable text gives NULL. Text is kept
     as decoded: no trimming, case folding or Unicode normalization.
     """
-    v = F.from_json(F.col("value").cast("string"), MESSAGE_VALUE_SCHEMA)
+    # Read as the only element of an array, text after the object is an error.
+    inside = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    found = F.from_json(inside, f"array<struct<{MESSAGE_VALUE_SCHEMA}>>")
     # One parse per message: the struct is built first, then expanded.
-    parsed = messages.select(*keys, v.alias("v"))
+    parsed = messages.select(*keys, found.alias("found")).select(
+        *keys, F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("v")
+    )
     return parsed.select(
         *keys,
         F.col("v.uid").alias("uid"),
         F.col("v.lat").alias("lat"),
         F.col("v.lon").alias("lon"),
         F.col("v.aqi").alias("aqi"),
-        F.try_to_timestamp(F.col("v.time")).alias("time"),
+        F.when(F.col("v.time").rlike(FULL_TIME), F.try_to_timestamp(F.col("v.time"))).alias("time"),
         F.col("v.station").alias("station"),
     )
 

@@ -12,7 +12,7 @@ from airlake.functions import aqi_pm25
 from airlake.plans.extract import extract_history, extraction_windows
 from airlake.plans.lake_load import load_into_lake
 from airlake.plans.star_load import load_star, read_fact
-from airlake.plans.warehouse import MONTHLY_REPORT_TEXT, YEARLY_REPORT_TEXT, export_star, warehouse_query
+from airlake.plans.warehouse import export_star, warehouse_query
 from airlake.operators.grid import GridSpec
 from airlake.sources.files import read_staging_lines
 from airlake.sources.history import fetch_history, flatten_history
@@ -101,10 +101,9 @@ def test_sql_over_stored_star(spark, data_dir, scratch):
     load_star(spark, f"{scratch}/lake", f"{scratch}/wh")
     # A full reload leaves the stored tables, and so the reports, unchanged.
     load_star(spark, f"{scratch}/lake", f"{scratch}/wh", start=date(1970, 1, 1))
-    sql = warehouse_query(spark, f"{scratch}/wh", YEARLY_REPORT_TEXT, year=2025, lat=16.0, lon=106.0)
-    assert spark_rows(sql) == spark_rows(jobs.yearly_report(spark, root))
-    monthly = warehouse_query(spark, f"{scratch}/wh", MONTHLY_REPORT_TEXT, year=2025, month=4, lat=16.0, lon=106.0)
-    assert spark_rows(monthly) == spark_rows(jobs.monthly_report(spark, root))
+    text = "SELECT max(aqi) AS top FROM fact_air_quality WHERE date_id = :day"
+    top = read_fact(spark, f"{scratch}/wh").where("date_id = 20250415").agg(F.max("aqi").alias("top"))
+    assert spark_rows(warehouse_query(spark, f"{scratch}/wh", text, day=20250415)) == spark_rows(top)
     export_star(spark, f"{scratch}/wh", f"{scratch}/export")
     assert spark_rows(read_fact(spark, f"{scratch}/export")) == spark_rows(read_fact(spark, f"{scratch}/wh"))
 

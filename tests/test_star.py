@@ -166,17 +166,16 @@ def test_exceedance_worst_day_ties_take_the_earliest(spark):
 
     daily = spark.createDataFrame(
         [
-            (20250403, 7, 120.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
-            (20250401, 7, 160.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
-            (20250402, 7, 160.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
-            (20250404, 7, None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
-            (20250405, 7, 90.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
+            (20250403, 16.0, 106.0, 120.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
+            (20250401, 16.0, 106.0, 160.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
+            (20250402, 16.0, 106.0, 160.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
+            (20250404, 16.0, 106.0, None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
+            (20250405, 16.0, 106.0, 90.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
         ],
-        "date_id BIGINT, location_id INT, daily_avg_aqi DOUBLE, daily_avg_pm2_5 DOUBLE, daily_avg_pm10 DOUBLE, "
+        "date_id BIGINT, lat DOUBLE, lon DOUBLE, daily_avg_aqi DOUBLE, daily_avg_pm2_5 DOUBLE, daily_avg_pm10 DOUBLE, "
         "daily_avg_o3 DOUBLE, daily_avg_so2 DOUBLE, daily_avg_no2 DOUBLE, daily_avg_co DOUBLE",
     )
-    cells = spark.createDataFrame([(16.0, 106.0, 7), (16.0, 106.0, 7)], "lat DOUBLE, lon DOUBLE, location_id INT")
-    row = monthly_exceedance_days(daily, cells).collect()
+    row = monthly_exceedance_days(daily).collect()
     assert len(row) == 1
     r = row[0]
     assert (r["days"], r["days_over_100"], r["days_over_150"], r["worst_aqi"]) == (5, 3, 2, 160.0)
