@@ -63,10 +63,27 @@ def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield dict(zip(fields, parts, strict=True)), block
 
 
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of at most 500 and of about 4 MB of payload."""
+    held, size = [], 0
+    at = schema.get_field_index("payload")
+    for row in rows:
+        held.append(row)
+        size += len(row[at] or b"")
+        if len(held) == 500 or size > 4_000_000:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
+
+
 def _parse(key_name: str):
     key = re.compile(rb"(?im)^" + re.escape(key_name.encode()) + rb":[ \t]*(-?\d+)")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary(), pa.binary(), pa.string()]
+    schema = pa.schema(list(zip(["key", "uri", "ip", "date", "head", "payload", "digest"], kinds, strict=True)))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for content in batch.column("content"):
                 for fields, block in arc_records(content.as_py()):
@@ -76,10 +93,10 @@ def _parse(key_name: str):
                         raise ValueError(f"no HTTP head with {key_name} in the record of {fields['url']}")
                     d = fields["date"].ljust(14, "0")
                     date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
-                    row = [int(found[1]), fields["url"], fields["ip"], date, head + mark, payload, payload_digest(payload)]
-                    kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary(), pa.binary(), pa.string()]
-                    names = ["key", "uri", "ip", "date", "head", "payload", "digest"]
-                    yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
+                    yield int(found[1]), fields["url"], fields["ip"], date, head + mark, payload, payload_digest(payload)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(rows(batches), schema)
 
     return parse
 
@@ -146,7 +163,7 @@ def convert_archives(files: DataFrame, key_name: str, path: str, least_bytes: in
     )
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _archived(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for content in batch.column("content"):
             file = gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))
@@ -162,14 +179,16 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 whole = fields["warc-type"] == "response"
                 if whole and payload_digest(payload) != digest:
                     raise ValueError(f"payload of {fields['warc-record-id']} does not match its digest")
-                row = {
-                    "key": id_key(fields["warc-record-id"]), "record_type": fields["warc-type"],
-                    "uri": fields["warc-target-uri"], "date": fields["warc-date"],
-                    "payload_bytes": int(fields["warc-payload-length"]), "payload_digest": digest,
-                    "refers_to": id_key(fields.get("warc-refers-to")), "payload": payload if whole else None,
-                }
-                kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds, strict=True)], names=list(row))
+                yield (
+                    id_key(fields["warc-record-id"]), fields["warc-type"], fields["warc-target-uri"], fields["warc-date"],
+                    int(fields["warc-payload-length"]), digest, id_key(fields.get("warc-refers-to")), payload if whole else None,
+                )
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    names = ["key", "record_type", "uri", "date", "payload_bytes", "payload_digest", "refers_to", "payload"]
+    return _batches(_archived(batches), pa.schema(list(zip(names, kinds, strict=True))))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
