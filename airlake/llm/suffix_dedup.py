@@ -31,8 +31,10 @@ LENGTH = 200
 LEAD = 50
 BEFORE = LENGTH - LEAD
 AT_ONCE = 1 << 20
-#: Larger groups of suffixes with equal leading bytes are compared by a join.
+#: Larger groups of suffixes with equal leading bytes are compared by joins.
 GROUP_LIMIT = 20_000
+#: Strings that start side by side are joined as one block first.
+BLOCK = 16
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -159,11 +161,41 @@ def _repeats(group_limit: int):
             key.append(_mix(hashes + _mix(offset + np.uint64(lead & (2**64 - 1)))))
         return np.concatenate(owner), np.concatenate(start), np.concatenate(key)
 
+    def blocks(rows: list[tuple]) -> pa.RecordBatch:
+        """The strings around each suffix in blocks, for joins.
+
+        ``inner`` stands for the bytes that all strings of a block have in common,
+        ``outer`` for all bytes that they cover.
+        """
+        owner, start, key = strings(rows)
+        place = np.array([r[2] for r in rows])
+        block = (place[owner] - start) // BLOCK
+        first = np.flatnonzero(np.concatenate(([True], (np.diff(owner) != 0) | (np.diff(block) != 0))))
+        stops = np.append(first[1:], len(key))
+        edges = np.searchsorted(owner[first], np.arange(len(rows) + 1))
+        inner, outer = np.zeros(len(first), np.uint64), np.zeros(len(first), np.uint64)
+        for k, (lead, _, at, data) in enumerate(rows):
+            mine = slice(edges[k], edges[k + 1])
+            sums, number = _sums(np.frombuffer(data, np.uint8)), block[first[mine]]
+            at = min(at, BEFORE)
+            low, high = number * BLOCK, np.minimum(number * BLOCK + BLOCK - 1, BEFORE)
+            for found, left, right in (
+                (inner, at - low, at + LENGTH - high),
+                (outer, np.maximum(at - high, 0), np.minimum(at + LENGTH - low, len(data))),
+            ):
+                extent = (number * 1_000_003 + (at - left) * 1009 + right - at).astype(np.uint64)
+                found[mine] = _mix(_mix((sums[right] - sums[left]) * _DOWN[left]) + _mix(extent + np.uint64(lead & (2**64 - 1))))
+        return _batch(
+            row=np.array([r[1] for r in rows])[owner[first]], start=start[first], stop=start[stops - 1] + LENGTH,
+            inner=inner.view(np.int64), outer=outer.view(np.int64),
+            strings=pa.ListArray.from_arrays(np.append(first, len(key)).astype(np.int32), key.view(np.int64)),
+        )
+
     def compared(rows: list[tuple], joined: bool) -> pa.RecordBatch:
+        if joined:
+            return blocks(rows)
         owner, start, key = strings(rows)
         row = np.array([r[1] for r in rows])
-        if joined:
-            return _batch(row=row[owner], start=start, stop=start + LENGTH, string=key.view(np.int64))
         order = np.argsort(key, kind="stable")
         same = np.concatenate(([False], key[order][1:] == key[order][:-1], [False]))
         again = np.zeros(len(key), bool)
@@ -172,7 +204,11 @@ def _repeats(group_limit: int):
         new = np.ones(len(at) + 1, bool)
         new[1:-1] = (np.diff(at) > 1) | (np.diff(owner[at]) != 0)
         first, last = at[new[:-1]], at[new[1:]]
-        return _batch(row=row[owner[first]], start=start[first], stop=start[last] + LENGTH, string=pa.nulls(len(first), pa.int64()))
+        none = pa.nulls(len(first), pa.int64())
+        return _batch(
+            row=row[owner[first]], start=start[first], stop=start[last] + LENGTH,
+            inner=none, outer=none, strings=pa.nulls(len(first), pa.list_(pa.int64())),
+        )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -197,6 +233,27 @@ def _repeats(group_limit: int):
     return find
 
 
+def _joined_spans(blocks: DataFrame) -> DataFrame:
+    """Spans of the repeated strings in ``blocks``.
+
+    A block whose common bytes occur once has no repeated string, and one whose
+    bytes all occur again has only such strings. The strings of the others, which
+    lie where a copy begins or ends, are joined one by one.
+    """
+    common = blocks.groupBy("inner").count().where("count > 1").select("inner")
+    likely = stored(blocks.join(common, "inner"), "suffix-blocks")
+    copies = likely.groupBy("outer").agg(F.count("*").alias("copies"), F.first("strings").alias("strings"))
+    again = (
+        copies.select("copies", F.explode("strings").alias("string"))
+        .groupBy("string").agg(F.sum("copies").alias("copies")).where("copies > 1").select("string")
+    )
+    known = likely.join(copies.select("outer", "copies"), "outer")
+    single = known.where("copies = 1").select("row", "start", F.posexplode("strings").alias("nth", "string")).join(again, "string")
+    return known.where("copies > 1").select("row", "start", "stop").union(
+        single.selectExpr("row", "start + nth as start", f"start + nth + {LENGTH} as stop")
+    )
+
+
 def repeated_spans(docs: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Byte spans (``row``, ``start``, ``stop``) of ``docs`` (``row``, ``data``) that repeated strings cover.
 
@@ -216,15 +273,10 @@ def repeated_spans(docs: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame
         .mapInArrow(_surroundings, "lead long, row long, place long, bytes binary")
         .repartition("lead")
         .sortWithinPartitions("lead")
-        .mapInArrow(_repeats(group_limit), "row long, start long, stop long, string long"),
+        .mapInArrow(_repeats(group_limit), "row long, start long, stop long, inner long, outer long, strings array<long>"),
         "suffix-repeats",
     )
-    open_strings = parts.where("string is not null")
-    again = open_strings.groupBy("string").count().where("count > 1").select("string")
-    return (
-        whole.union(parts.where("string is null").select("row", "start", "stop"))
-        .union(open_strings.join(again, "string").select("row", "start", "stop"))
-    )
+    return whole.union(parts.where("inner is null").select("row", "start", "stop")).union(_joined_spans(parts.where("inner is not null")))
 
 
 def _runs(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
