@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions import aqi_pm25, aqi_pm25_decimal, nan_to_null, to_decimal2
 from airlake.operators import audit, quality, stations
 from airlake.operators.readings import lake_rows, lake_view, normalize_readings, with_day_parts
 from airlake.operators.star import (
+    DAILY_MEASURES,
     daily_avg as build_daily_avg,
     daily_avg_by_cell,
     dim_date as build_dim_date,
@@ -28,7 +29,8 @@ from airlake.operators.star import (
     location_collisions,
     star_view,
 )
-from airlake.plans import forecast, reports
+from airlake.plans import forecast, reports, warehouse
+from airlake.plans.history_load import load_replies
 from airlake.plans.lake_load import load_into_lake
 from airlake.plans.star_load import LocationKeyCollision, load_star, next_cursor, read_fact
 from airlake.schemas import CONCENTRATIONS
@@ -54,6 +56,10 @@ EXTRACTION_NOW = "2025-07-01T06:00:00+00:00"
 EVENT_DAY = date(2025, 6, 7)
 RASTER_DAY = date(2025, 4, 15)
 SCAN_DAYS = (date(2025, 4, 1), date(2025, 4, 30))
+STAR_EXPORT_COLUMNS = [
+    "table_name", "date", "year", "month", "day", "date_id", "lat", "lon", "location_id", "hour",
+    "pm2_5", "pm10", "o3", "so2", "no2", "co", "aqi", "aqi_level", "fact_id", *[f"daily_avg_{c}" for c in DAILY_MEASURES],
+]
 
 
 # ---------------------------------------------------------------- inputs
@@ -155,6 +161,12 @@ def _cell_rows(spark: SparkSession, root: str, lat: float, lon: float) -> DataFr
     return rows.where((F.col("lat") == F.lit(float(lat))) & (F.col("lon") == F.lit(float(lon))))
 
 
+def _between_days(first: date, after: date) -> Column:
+    """Hours from ``first`` to before ``after``, as a filter that the scan takes."""
+    low, high = ((d - date(1970, 1, 1)).days * 86400 for d in (first, after))
+    return (F.col("dt") >= low) & (F.col("dt") < high)
+
+
 def daily_report(spark: SparkSession, root: str, day=None, lat=None, lon=None) -> DataFrame:
     d0, la0, lo0 = DAILY_REPORT_DEFAULT
     day, lat, lon = day or d0, lat if lat is not None else la0, lon if lon is not None else lo0
@@ -181,7 +193,8 @@ def monthly_report(spark: SparkSession, root: str, year=None, month=None, lat=No
     y0, m0, la0, lo0 = MONTHLY_REPORT_DEFAULT
     year, month = year or y0, month or m0
     lat, lon = lat if lat is not None else la0, lon if lon is not None else lo0
-    rows = _cell_rows(spark, root, lat, lon)
+    first, after = date(year, month, 1), date(year + month // 12, month % 12 + 1, 1)
+    rows = _cell_rows(spark, root, lat, lon).where(_between_days(first, after))
     return reports.monthly_report(build_daily_avg(fact_air_quality(rows)), year, month, lat, lon)
 
 
@@ -189,7 +202,7 @@ def yearly_report(spark: SparkSession, root: str, year=None, lat=None, lon=None)
     y0, la0, lo0 = YEARLY_REPORT_DEFAULT
     year = year or y0
     lat, lon = lat if lat is not None else la0, lon if lon is not None else lo0
-    rows = _cell_rows(spark, root, lat, lon)
+    rows = _cell_rows(spark, root, lat, lon).where(_between_days(date(year, 1, 1), date(year + 1, 1, 1)))
     return reports.yearly_report(build_daily_avg(fact_air_quality(rows)), year, lat, lon)
 
 
@@ -210,6 +223,11 @@ def monthly_aqi_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_aqi_quantiles(lake(spark, root))
 
 
+def pollution_episodes(spark: SparkSession, root: str, limit: float = 55.4) -> DataFrame:
+    """Unbroken spells of unhealthy air per cell, with length, mean and peak."""
+    return reports.pollution_episodes(lake(spark, root), limit)
+
+
 def training_set(spark: SparkSession, root: str, lat=None, lon=None, month=None) -> DataFrame:
     la0, lo0, m0 = TRAINING_CELL
     lat, lon, month = lat if lat is not None else la0, lon if lon is not None else lo0, month or m0
@@ -324,9 +342,50 @@ def incremental_star_load(spark: SparkSession, root: str, start=None) -> DataFra
     return read_fact(spark, wh)
 
 
+def _loaded_star(spark: SparkSession, root: str) -> str:
+    warehouse = work_dir(spark, "warehouse")
+    load_star(spark, _loaded_lake(spark, root), warehouse)
+    return warehouse
+
+
+def warehouse_query(spark: SparkSession, root: str, text: str | None = None, **values) -> DataFrame:
+    """Any SQL question with named values over the stored star tables; by
+    default the typical index of each cell by weekday and hour in April 2025."""
+    if text is None:
+        text, values = warehouse.AQI_BY_WEEKDAY_AND_HOUR, {"first": SCAN_DAYS[0], "last": SCAN_DAYS[1]} | values
+    return warehouse.warehouse_query(spark, _loaded_star(spark, root), text, **values)
+
+
+def star_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the star tables as files and return the rows of the export."""
+    path = work_dir(spark, "star_export")
+    warehouse.export_star(spark, _loaded_star(spark, root), path)
+    return warehouse.read_export(spark, path).select(*STAR_EXPORT_COLUMNS)
+
+
 # ---------------------------------------------------------------- history
 
 
+def history_to_star(spark: SparkSession, root: str) -> DataFrame:
+    """Take landed history replies through staging, lake and star tables; return
+    the daily averages with their hours."""
+    state = work_dir(spark, "history_to_star")
+    load_replies(spark, read_table(spark, root, "history_responses"), state)
+    stored = f"{state}/warehouse"
+    hours = read_fact(spark, stored).groupBy("date_id", "location_id").agg(F.count("*").alias("hours"))
+    days = warehouse.read_daily_avg(spark, stored).join(hours, ["date_id", "location_id"])
+    days = days.join(warehouse.read_dim(spark, stored, "dim_date", warehouse.DIM_DATE_DDL), "date_id")
+    days = days.join(warehouse.read_dim(spark, stored, "dim_location", warehouse.DIM_LOCATION_DDL), "location_id")
+    return days.select("date", "lat", "lon", "hours", *[f"daily_avg_{c}" for c in DAILY_MEASURES])
+
+
+def history_fetch_plan(spark: SparkSession, root: str, now=None, max_hours: int = 720, budget: int = 100) -> DataFrame:
+    """Bounded requests for every cell's next window, shared out to tasks."""
+    from airlake.plans.extract import fetch_plan
+
+    return fetch_plan(extraction_window(spark, root, now), max_hours, budget)
+
+
 def history_extract(spark: SparkSession, root: str) -> DataFrame:
     """Flatten landed replies into staging (JSON Lines), advance cell
     cursors and store the extract's validation; returns the staged rows."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.timefns import latest_cutoff_epoch
@@ -20,6 +20,8 @@ from airlake.sources.history import flatten_history
 
 # First window start for a cell without a usable cursor: 2023-01-01 00:00 UTC.
 DEFAULT_START = 1672531200
+# Groups of cells whose requests are numbered side by side.
+PLAN_GROUPS = 1024
 
 
 def current_cursors(cursors: DataFrame) -> DataFrame:
@@ -56,20 +58,49 @@ def extraction_windows(
     )
 
 
-def extract_history(spark: SparkSession, responses: DataFrame, state_root: str) -> None:
-    """Land one extraction under ``state_root``.
+def fetch_plan(windows: DataFrame, max_hours: int = 720, budget: int = 100) -> DataFrame:
+    """Cut ``windows`` (lat, lon, start_dt, end_dt, both ends included) into
+    requests of at most ``max_hours`` hours and share them out to tasks of at
+    most ``budget`` requests.
+
+    Requests are numbered in groups of cells: each group starts where the ones
+    before it end, so no task sorts them all and only the last may be part full.
+    A window that starts after its end needs no request.
+    """
+    size = max_hours * 3600
+    pieces = windows.where("start_dt <= end_dt").select(
+        "lat", "lon", "end_dt",
+        F.explode(F.expr(f"transform(sequence(0L, (end_dt - start_dt) div {size}), k -> start_dt + k * {size})")).alias("start_dt"),
+    )
+    requests = pieces.select(
+        "lat", "lon", "start_dt", F.least(F.col("start_dt") + (size - 1), "end_dt").alias("end_dt"),
+        F.pmod(F.xxhash64("lat", "lon"), F.lit(PLAN_GROUPS)).alias("part"),
+    )
+    before = requests.groupBy("part").count().selectExpr("part", "sum(count) over (order by part) - count as before")
+    nth = F.row_number().over(Window.partitionBy("part").orderBy("lat", "lon", "start_dt")) - 1
+    return requests.withColumn("nth", nth).join(before, "part").select(
+        "lat", "lon", "start_dt", "end_dt", F.floor((F.col("before") + F.col("nth")) / budget).cast("int").alias("task")
+    )
+
+
+def stage_history(spark: SparkSession, responses: DataFrame, state_root: str) -> DataFrame:
+    """Write the readings of landed replies under ``state_root`` and return them.
 
     ``staging`` gets the staged rows as JSON Lines (overwriting the previous
     staging) and ``staged_rows`` the same rows as Parquet; ``validation``
-    gets the extract suite's result (reported, not blocking); then
-    ``cursors`` gets, per cell, the largest ``end_dt`` of its successful
-    replies, appended only after the rows are written.
+    gets the extract suite's result (reported, not blocking).
     """
     rows = flatten_history(responses)
     rows.write.mode("overwrite").parquet(f"{state_root}/staged_rows")
     written = spark.read.parquet(f"{state_root}/staged_rows")
     written.drop("request_id").write.mode("overwrite").json(f"{state_root}/staging")
     run_suite(written, extract_rules()).write.mode("append").parquet(f"{state_root}/validation")
+    return written
+
+
+def advance_cursors(responses: DataFrame, written: DataFrame, state_root: str) -> None:
+    """Append to ``cursors``, per cell, the largest ``end_dt`` of its successful
+    replies. Call it only after their rows are stored."""
     done = (
         responses.where(F.col("status") == 200)
         .join(written.select("request_id").distinct(), "request_id", "left_semi")
@@ -84,6 +115,11 @@ def extract_history(spark: SparkSession, responses: DataFrame, state_root: str)
     ).write.mode("append").parquet(f"{state_root}/cursors")
 
 
+def extract_history(spark: SparkSession, responses: DataFrame, state_root: str) -> None:
+    """Land one extraction under ``state_root``: staged rows, then cursors."""
+    advance_cursors(responses, stage_history(spark, responses, state_root), state_root)
+
+
 def run_extraction(
     spark: SparkSession,
     cursors: DataFrame,

@@ -87,14 +87,7 @@ def load_into_lake(
     if on_failure not in ("report", "raise", "quarantine"):
         raise ValueError("on_failure must be report, raise or quarantine")
     quarantine_bad = quarantine_bad or on_failure == "quarantine"
-    if quarantine_bad:
-        # Validated, split and merged: three passes over the same batch.
-        staged = staged.persist()
-        try:
-            return _load(spark, staged, lake_root, state_root, True, grid, code_uri, on_failure)
-        finally:
-            staged.unpersist()
-    return _load(spark, staged, lake_root, state_root, False, grid, code_uri, on_failure)
+    return _load(spark, staged, lake_root, state_root, quarantine_bad, grid, code_uri, on_failure)
 
 
 def _load(

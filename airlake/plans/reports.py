@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.functions import aqi_pm25, location_key, utc_date_of_epoch, utc_hour_of_epoch
@@ -271,3 +271,24 @@ def station_grid_comparison(decoded: DataFrame, lake: DataFrame, step: float = 0
         "grid_aqi",
         (F.col("station_aqi") - F.col("grid_aqi")).alias("difference"),
     )
+
+
+def pollution_episodes(lake: DataFrame, limit: float = 55.4) -> DataFrame:
+    """Unbroken spells of hourly PM2.5 above ``limit`` in each cell.
+
+    A missing hour, a NULL or a value at or below the limit ends a spell. Both
+    windows share one shuffle by cell, whose rows are bounded by its hours.
+    """
+    by_time = Window.partitionBy("lat", "lon").orderBy("dt")
+    above = F.coalesce(F.col("pm2_5") > limit, F.lit(False))
+    goes_on = F.lag("above").over(by_time) & (F.col("dt") - F.lag("dt").over(by_time) == 3600)
+    rows = lake.select("lat", "lon", "dt", "pm2_5", above.alias("above"))
+    rows = rows.withColumn("first", (F.col("above") & ~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    spells = rows.withColumn("spell", F.sum("first").over(by_time)).where("above").groupBy("lat", "lon", "spell")
+    return spells.agg(
+        F.timestamp_seconds(F.min("dt")).alias("first_hour"),
+        F.timestamp_seconds(F.max("dt")).alias("last_hour"),
+        F.count("*").alias("hours"),
+        F.avg("pm2_5").alias("mean_pm2_5"),
+        F.max("pm2_5").alias("peak_pm2_5"),
+    ).drop("spell")

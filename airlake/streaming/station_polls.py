@@ -1,9 +1,9 @@
 """Hourly polls of the station-map service as a streaming source.
 
 A Python Data Source whose offsets are poll numbers: poll ``n`` is due at
-``n * interval`` seconds since the epoch. Each micro-batch holds the polls
-that fell due since the last one, one input partition per (poll, region
-box), so the regions are fetched in parallel on executors. Replies are
+``n * interval`` seconds since the epoch. Each micro-batch makes the latest
+poll that is due, with one input partition per region box, so the regions are
+fetched in parallel on executors; polls missed before it are left out. Replies are
 returned raw (status and body; NULL status when the call fails) to be
 landed before parsing, e.g. by a file sink that the producer stream reads.
 """
@@ -61,11 +61,11 @@ def station_map_source(
             return {"poll": int(clock() // interval_seconds) + 1}
 
         def partitions(self, start: dict, end: dict):
-            return [
-                PollPartition(p, box)
-                for p in range(int(start["poll"]), int(end["poll"]))
-                for box in box_list
-            ]
+            # The service only has the current state, so of several due polls
+            # (after a stop, say) the latest alone can still be made.
+            if int(end["poll"]) <= int(start["poll"]):
+                return []
+            return [PollPartition(int(end["poll"]) - 1, box) for box in box_list]
 
         def read(self, partition: PollPartition):
             from datetime import datetime, timezone
