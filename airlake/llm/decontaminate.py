@@ -1,10 +1,15 @@
 """Finding copies of benchmark items in training documents, edited ones included.
 
-Runs of ``SEED_WORDS`` words of the items are counted over the whole corpus, and each
-item keeps those that are rare there. A document that holds a rare seed of an item is
-aligned with it around the seed by Smith-Waterman: a common word scores 1, a changed,
-added or missing word costs 1. A copy that keeps four words in five scores about 0.6
-per word of the item, the least that counts, and always holds an intact seed.
+A document is aligned with an item by Smith-Waterman: a common word scores 1, a
+changed, added or missing word costs 1. A copy that keeps four words in five scores
+about 0.6 per word of the item, the least that counts.
+
+Only places that can reach that score are aligned. Each edit breaks few of the item's
+runs of ``SEED_WORDS`` words, so a copy of n words that scores at least ``least`` per
+word keeps ``(2 * least - 1) * n - 2`` of them or more, all shifted by nearly the same
+distance. That bound depends on the item and the document alone, so it holds however
+often a passage occurs in the corpus. Copies of items of up to ten words can score 0.6
+without an intact run; these are found only if one is left.
 
 Items are handled in blocks of bounded size. A block's seeds are broadcast, and each
 document is searched and aligned where it is, so no text is moved.
@@ -12,7 +17,6 @@ document is searched and aligned where it is, so no text is moved.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -24,8 +28,6 @@ from airlake.llm.words import folded_words
 
 SEED_WORDS = 3
 LEAST_SCORE = 0.6
-#: A seed is rare if it occurs in at most this many times as many documents as the item's median seed.
-RARITY = 10
 ITEMS_AT_ONCE = 20_000
 
 
@@ -38,10 +40,13 @@ class Seeds:
         self.items = [(i, np.array([self.numbers[w] for w in t], np.int64)) for i, t in texts]
         codes = [self.codes(words)[1] for _, words in self.items]
         self.known = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]))
-        self.places: list[list[tuple[int, int]]] = [[] for _ in self.known]
-        for k, found in enumerate(codes):
-            for at, seed in enumerate(np.searchsorted(self.known, found)):
-                self.places[seed].append((k, at))
+        # Places of seed s are first[s] to first[s + 1] of the arrays ``item`` and ``offset``.
+        seed = np.searchsorted(self.known, np.concatenate([np.zeros(0, np.int64), *codes]))
+        order = np.argsort(seed, kind="stable")
+        self.first = np.searchsorted(seed[order], np.arange(len(self.known) + 1))
+        self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
+        self.offset = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(c)) for c in codes)])[order]
+        self.sizes = np.array([len(words) for _, words in self.items], np.int64)
 
     @staticmethod
     def codes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,14 +72,29 @@ class Seeds:
         hit = self.known[seed] == code
         return words, at[hit], seed[hit]
 
-    def keep_rare(self, documents: np.ndarray) -> None:
-        """Drop the places of seeds that are common for their item, by documents per seed."""
-        common = [[] for _ in self.items]
-        for seed, places in enumerate(self.places):
-            for k, _ in places:
-                common[k].append(documents[seed])
-        most = [RARITY * max(1.0, float(np.median(c))) if c else 0.0 for c in common]
-        self.places = [[p for p in places if documents[s] <= most[p[0]]] for s, places in enumerate(self.places)]
+    def likely(self, at: np.ndarray, seed: np.ndarray, least: float) -> list[tuple[int, int]]:
+        """(item, shift) of all places where enough seeds of an item have nearly the same shift.
+
+        The shift is the place where the item would begin. It is the lowest of the
+        seeds counted, and the list is sorted.
+        """
+        each = self.first[seed + 1] - self.first[seed]
+        places = np.arange(each.sum()) + np.repeat(self.first[seed] - np.cumsum(each) + each, each)
+        item, shift = self.item[places], np.repeat(at, each) - self.offset[places]
+        if not item.size:
+            return []
+        low = int(shift.min())
+        width = int(shift.max()) - low + int(self.sizes.max()) + 1
+        key = np.sort(item * width + shift - low)
+        item, size = key // width, self.sizes[key // width]
+        needed = np.maximum(1, np.ceil((2 * least - 1) * size - 2 - 1e-9))
+        found = np.searchsorted(key, key + room(size, least), "right") - np.arange(len(key)) >= needed
+        return list(zip(item[found].tolist(), (key[found] % width + low).tolist(), strict=True))
+
+
+def room(size, least: float):
+    """By how many words a copy of ``size`` words can be longer, shorter or shifted within."""
+    return np.int64(np.floor((1 - least) * size + 1e-9))
 
 
 def align(item: np.ndarray, words: np.ndarray) -> int:
@@ -93,15 +113,15 @@ def matches(text: bytes, seeds: Seeds, least: float) -> list[tuple[int, float]]:
     """(item_id, score per word of the item) of every item with a copy in ``text``."""
     words, at, seed = seeds.find(text)
     windows: dict[int, list[list[int]]] = {}
-    for place, s in zip(at.tolist(), seed.tolist(), strict=True):
-        for k, offset in seeds.places[s]:
-            size = len(seeds.items[k][1])
-            low, high = max(0, place - offset - size // 2), place - offset + size + size // 2 + 1
-            spans = windows.setdefault(k, [])
-            if spans and low <= spans[-1][1] and high - spans[-1][0] <= 8 * size:
-                spans[-1][1] = max(high, spans[-1][1])
-            else:
-                spans.append([low, high])
+    for k, shift in seeds.likely(at, seed, least):
+        size = len(seeds.items[k][1])
+        slack = int(room(size, least))
+        low, high = max(0, shift - slack), shift + size + slack
+        spans = windows.setdefault(k, [])
+        if spans and low <= spans[-1][1] and high - spans[-1][0] <= 8 * size:
+            spans[-1][1] = high
+        else:
+            spans.append([low, high])
     found = []
     for k, spans in windows.items():
         item_id, item = seeds.items[k]
@@ -111,18 +131,6 @@ def matches(text: bytes, seeds: Seeds, least: float) -> list[tuple[int, float]]:
     return found
 
 
-def _count(seeds):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = np.zeros(len(seeds.value.known), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                documents[np.unique(seeds.value.find(text.as_py() or b"")[2])] += 1
-        some = np.flatnonzero(documents)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(documents[some])], names=["seed", "documents"])
-
-    return count
-
-
 def _blocks(docs: DataFrame, benchmark: DataFrame, least: float):
     """A column function for each block of items: text to its matching items."""
     spark = docs.sparkSession
@@ -130,22 +138,11 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, least: float):
     number = -(-items.count() // ITEMS_AT_ONCE)
     for block in range(number):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(number)) == block).toArrow()
-        seeds = Seeds(list(zip(part["item_id"].to_pylist(), part["text"].to_pylist(), strict=True)))
-        counted = (
-            docs.select(F.col("text").cast("binary"))
-            .mapInArrow(_count(spark.sparkContext.broadcast(seeds)), "seed long, documents long")
-            .groupBy("seed")
-            .agg(F.sum("documents").alias("documents"))
-            .toArrow()
-        )
-        documents = np.zeros(len(seeds.known), np.int64)
-        documents[counted["seed"].to_numpy()] = counted["documents"].to_numpy()
-        seeds.keep_rare(documents)
-        rare = spark.sparkContext.broadcast(seeds)
+        seeds = spark.sparkContext.broadcast(Seeds(list(zip(part["item_id"].to_pylist(), part["text"].to_pylist(), strict=True))))
 
         @F.arrow_udf("array<struct<item_id: bigint, score: double>>")
         def found(texts: pa.Array) -> pa.Array:
-            rows = [[{"item_id": i, "score": s} for i, s in matches(t.as_py() or b"", rare.value, least)] for t in texts]
+            rows = [[{"item_id": i, "score": s} for i, s in matches(t.as_py() or b"", seeds.value, least)] for t in texts]
             return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())])))
 
         yield found

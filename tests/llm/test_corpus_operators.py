@@ -189,6 +189,29 @@ def test_benchmark_copies(spark):
     assert {r["doc_id"] for r in decontaminate.drop_contaminated(make(spark, texts), items).collect()} == {3, 4, 5}
 
 
+def test_a_widespread_edited_copy_is_found(spark):
+    # Made-up benchmark item; every fifth word of the copy is changed.
+    item = [f"word{i}" for i in range(40)]
+    copy = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(item))
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.benchmark_copies(make(spark, {i: f"{i} {copy}" for i in range(1000)}), items).collect()
+    assert {(r["doc_id"], r["score"]) for r in found} == {(i, 0.625) for i in range(1000)}
+
+
+def test_seeds_miss_no_copy():
+    # Made-up copies with random edits.
+    g = random.Random(2)
+    words = [b"w%d" % i for i in range(60)]
+    items = [(i, b" ".join(g.choices(words, k=g.randint(11, 50)))) for i in range(20)]
+    seeds = decontaminate.Seeds(items)
+    for _ in range(300):
+        copy = [w for w in g.choice(items)[1].split() for w in g.choices([[w], [], [b"new"], [w, b"new"]], [17, 1, 1, 1])[0]]
+        text = b" ".join(g.choices(words, k=g.randint(0, 30)) + copy + g.choices(words, k=g.randint(0, 30)))
+        numbers = seeds.find(text)[0]
+        scores = {i: decontaminate.align(item, numbers) / len(item) for i, item in seeds.items}
+        assert dict(decontaminate.matches(text, seeds, 0.6)) == {i: s for i, s in scores.items() if s >= 0.6}
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.toxicity(docs, labels).where("held_out").join(labels, "doc_id")
