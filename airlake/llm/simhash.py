@@ -198,9 +198,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group, columns unchanged.
+    """Keep exactly one row of each near-duplicate group, columns unchanged.
 
-    Rows that share a doc_id stay or go together; rows without one stay.
+    That is the row with the smallest doc_id; rows without one come last, and ties
+    are settled by a hash of the whole row. Repeated rows count as copies too.
     """
-    copies = near_duplicates(docs, shingle_words, radius).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    hashed = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]
+    # The numbers of the rows are stored with them, as they could change if computed again.
+    marked = stored(
+        docs.select(
+            F.struct("*").alias("doc"),
+            fingerprint(F.col("text"), shingle_words).alias("fingerprint"),
+            F.struct(
+                F.col("doc_id").isNull().alias("unnamed"),
+                F.col("doc_id").alias("doc_id"),
+                F.xxhash64(*hashed).alias("hash"),
+                F.monotonically_increasing_id().alias("row"),
+            ).alias("rank"),
+        ),
+        "marked-documents",
+    )
+    values = stored(marked.groupBy("fingerprint").agg(F.min("rank").alias("first")), "fingerprint-values")
+    roots = connected_components(fingerprint_links(values, radius)).withColumnRenamed("node", "fingerprint")
+    firsts = stored(
+        values.join(roots, "fingerprint", "left")
+        .groupBy(F.coalesce("root", "fingerprint").alias("root"))
+        .agg(F.min("first").alias("first"))
+        .select("first.row"),
+        "fingerprint-firsts",
+    )
+    copies = stored(marked.select("rank.row").join(firsts, "row", "left_anti"), "document-copies")
+    return marked.withColumn("row", F.col("rank.row")).join(copies, "row", "left_anti").select("doc.*")

@@ -79,6 +79,13 @@ def test_near_duplicates(spark, texts):
     assert {r["doc_id"] for r in kept.collect()} == {c for _, c in want.values()}
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    rows = [(1, "a b c d e", "x", 7)] * 3 + [(None, "a b c d e", "x", 7), (2, "other words stand here", "x", 7), (2, "not at all alike, this one", "y", 7)]
+    rows += [(None, "no row of this text has an id", "x", 7)] * 2
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOC)).collect()
+    assert Counter(map(tuple, kept)) == Counter(set(rows) - {rows[3]})
+
+
 def test_midpoints_link_what_buckets_link(spark):
     g = random.Random(1)
     values = [v ^ (1 << g.randrange(60)) ^ (1 << g.randrange(60)) for v in (5, 1 << 40) for _ in range(30)]
