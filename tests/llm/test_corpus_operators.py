@@ -229,6 +229,14 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert [r["score"] for r in none.collect()] == [0.0, 0.0]
 
 
+def test_each_word_has_its_own_counts(spark):
+    # Made-up texts; the CRC-32 of the two telling words ends in the same 18 bits.
+    assert (zlib.crc32(b"venom") ^ zlib.crc32(b"flower302750")) % (1 << 18) == 0
+    docs = make(spark, {i: f"the {('flower302750', 'venom')[i % 2]} stands here" for i in range(400)})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in toxicity.toxicity(docs, labels).collect())
+
+
 def test_archives_round_trip(spark, scratch):
     # Made-up pages in archives of both versions.
     pages = [(5, b"<p>a\r\n\r\nb</p>"), (3, b"<p>a\r\n\r\nb</p>"), (8, b""), (-2, b""), (9, "é".encode())]
