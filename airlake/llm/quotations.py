@@ -8,7 +8,7 @@ passage, and so the turn that is answered. Only built-in column functions are us
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.llm.tables import stored
@@ -26,6 +26,57 @@ def normalised(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def reply_order(links: DataFrame) -> DataFrame:
+    """Place of every turn in its conversation when each reply follows what it answers.
+
+    ``links`` has one row for each ``conv_id`` and ``turn``, and ``reply_to``, a lower
+    turn. Returns ``conv_id``, ``turn``, ``thread`` (the turn where its chain of replies
+    begins), ``depth`` (replies from there) and ``position`` (from 0: a turn, then each
+    reply to it with all that follows from that reply, by turn number). A turn that
+    answers none of the rows begins a thread. Each round doubles the distance looked
+    up, so a chain of n replies takes about log n rounds.
+    """
+    there = links.select("conv_id", F.col("turn").alias("reply_to"), F.lit(True).alias("there"))
+    nodes = stored(
+        links.join(there, ["conv_id", "reply_to"], "left").select("conv_id", "turn", F.when(F.col("there"), F.col("reply_to")).alias("parent")),
+        "turn-parents",
+    )
+    reply = F.col("parent").isNotNull().cast("long")
+    trees = nodes.select(
+        "conv_id", "turn", "parent", F.col("parent").alias("up"), F.lit(1).cast("long").alias("size"),
+        reply.alias("depth"), F.coalesce("parent", "turn").alias("thread"),
+    )
+    while not trees.where("up is not null").isEmpty():
+        below = trees.where("up is not null").groupBy("conv_id", F.col("up").alias("turn")).agg(F.sum("size").alias("below"))
+        above = trees.select(
+            "conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("thread").alias("top")
+        )
+        trees = stored(
+            trees.join(below, ["conv_id", "turn"], "left").join(above, ["conv_id", "up"], "left").select(
+                "conv_id", "turn", "parent", F.col("next").alias("up"), (F.col("size") + F.coalesce("below", F.lit(0))).alias("size"),
+                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("top", "thread").alias("thread"),
+            ),
+            "turn-trees",
+        )
+    earlier = Window.partitionBy("conv_id", "parent").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    places = stored(
+        trees.select(
+            "conv_id", "turn", "thread", "depth", F.col("parent").alias("up"),
+            (reply + F.coalesce(F.sum("size").over(earlier), F.lit(0))).alias("position"),
+        ),
+        "turn-places",
+    )
+    while not places.where("up is not null").isEmpty():
+        above = places.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("position").alias("more"))
+        places = stored(
+            places.join(above, ["conv_id", "up"], "left").select(
+                "conv_id", "turn", "thread", "depth", F.col("next").alias("up"), (F.col("position") + F.coalesce("more", F.lit(0))).alias("position")
+            ),
+            "turn-places",
+        )
+    return places.drop("up")
+
+
 def link_quotations(turns: DataFrame) -> DataFrame:
     """Link every turn to the one it answers and strip its quotations.
 
@@ -34,8 +85,9 @@ def link_quotations(turns: DataFrame) -> DataFrame:
     ``quotes`` (number of quoted lines with words), ``reply_to`` (the turn that
     first said a quoted line, by the line of lowest level and of these the latest;
     without a found quotation the number before, null for turn 0), and ``quoted`` (whether a
-    quotation named it). A null text counts as empty. Rows that repeat a turn
-    number each stay, and quotations of either find that number.
+    quotation named it), and ``thread``, ``depth`` and ``position`` as in ``reply_order``,
+    null without conv_id or turn. A null text counts as empty. Rows that repeat a turn
+    number each stay and share a position, and quotations of either find that number.
     """
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
     levels = F.transform(
@@ -56,15 +108,19 @@ def link_quotations(turns: DataFrame) -> DataFrame:
         "conv_id", F.col("turn").alias("source"), F.xxhash64("o.words").alias("passage")
     )
     first_said = stored(said.groupBy("conv_id", "passage").agg(F.min("source").alias("source")), "said-lines")
-    origin = (
+    origin = stored(
         asked.join(first_said, ["conv_id", "passage"])
         .where("source < by")
         .groupBy("conv_id", F.col("by").alias("turn"))
         .agg(F.max(F.struct((-F.col("level")).alias("near"), F.col("source"))).alias("best"))
-        .select("conv_id", "turn", F.col("best.source").alias("found"))
+        .select("conv_id", "turn", F.col("best.source").alias("found")),
+        "quoted-turns",
     )
     before = F.when(F.col("turn") > 0, F.col("turn") - 1)
-    return parsed.join(origin, ["conv_id", "turn"], "left").select(
+    numbers = turns.where("conv_id is not null and turn is not null").select("conv_id", "turn").distinct()
+    order = reply_order(numbers.join(origin, ["conv_id", "turn"], "left").select("conv_id", "turn", F.coalesce("found", before).alias("reply_to")))
+    return parsed.join(origin, ["conv_id", "turn"], "left").join(order, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", "text", F.size("quoted_lines").cast("long").alias("quotes"),
         F.coalesce("found", before).alias("reply_to"), F.col("found").isNotNull().alias("quoted"),
+        "thread", "depth", "position",
     )

@@ -267,3 +267,14 @@ def test_quotations_name_the_first_speaker(spark):
     assert got[1, 3] == ("", 0, 2, False)
     assert got[2, 0] == ("Not said here", 1, None, False)
     assert len(got) == 6
+
+
+def test_branches_of_a_conversation_stand_in_reply_order(spark):
+    # Made-up chat turns: 3 and 5 answer 0, 4 answers 1, and turn 7 is missing.
+    texts = {0: "First question", 1: "One answer", 2: "Thanks", 3: "> first question\nAnother answer", 4: "> one answer\nWhy?",
+             5: "> First question\nA third", 6: "Good", 8: "New start"}
+    frame = spark.createDataFrame([(1, t, "user", x) for t, x in texts.items()], "conv_id long, turn long, role string, text string")
+    rows = sorted(quotations.link_quotations(frame).collect(), key=lambda r: r["position"])
+    assert [(r["position"], r["turn"], r["thread"], r["depth"]) for r in rows] == [
+        (0, 0, 0, 0), (1, 1, 0, 1), (2, 2, 0, 2), (3, 4, 0, 2), (4, 3, 0, 1), (5, 5, 0, 1), (6, 6, 0, 2), (7, 8, 8, 0)
+    ]
