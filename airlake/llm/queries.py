@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airlake.llm import decontaminate, packing, quality_ledger, shard_table, simhash, suffix_dedup, token_counts, toxicity
+from airlake.llm import class_model, decontaminate, importance, packing, quality_ledger, shard_table, simhash, suffix_dedup, token_counts, toxicity
 from airlake.sources.tables import read_table
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
@@ -57,3 +58,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document in training sequences of 4096 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return class_model.text_scores(read_table(spark, root, "documents"), held_out)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like the benchmark's."""
+    return importance.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -81,7 +81,7 @@ def _clusters(values: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
         root, free = free[0], free[1:]
         queue = [root]
         while queue and free.size:
-            near = np.bitwise_count(free ^ queue.pop()) <= radius
+            near = np.bitwise_count((free ^ queue.pop()).view(np.uint64)) <= radius
             if near.any():
                 claimed = free[near]
                 free = free[~near]
