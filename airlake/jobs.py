@@ -242,7 +242,12 @@ def hourly_raster(spark: SparkSession, root: str, day=None, attribute: str = "pm
 
 
 def readings_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return reports.readings_preview(lake(spark, root), n)
+    """The first ``n`` lake rows in key order. They lie in the first ``n`` hours, so only
+    the readings of these are brought into lake form."""
+    raw = staged(spark, root)
+    hours = raw.where(F.col("dt").isNotNull()).select("dt").distinct().orderBy("dt").limit(n)
+    last = hours.agg(F.max("dt")).first()[0]
+    return reports.readings_preview(lake_view(lake_rows(raw.where(F.col("dt") <= F.lit(last)))), n)
 
 
 # ---------------------------------------------------------------- quality
@@ -473,6 +478,14 @@ def station_grid_comparison(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_grid_comparison(decoded_messages(spark, root), lake(spark, root))
 
 
+def station_heat_surface(spark: SparkSession, root: str, reach: float = 0.5) -> DataFrame:
+    """Index of every grid point and hour, estimated from the stations around it."""
+    from airlake.operators.station_surface import station_surface
+
+    rows = decode_messages(read_table(spark, root, "station_messages"), keys=("partition", "offset", "timestamp"))
+    return station_surface(rows, reach)
+
+
 def daily_station_count_approx(spark: SparkSession, root: str) -> DataFrame:
     return stations.daily_station_counts(decoded_messages(spark, root))
 
@@ -509,6 +522,13 @@ def forecast_day(spark: SparkSession, root: str, days=None) -> DataFrame:
     return forecast.forecast_days(spark, model, FORECAST_DATES if days is None else days)
 
 
+def grid_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The last week of every cell, forecast from its earlier readings."""
+    from airlake.plans.grid_forecast import backtest
+
+    return backtest(lake(spark, root), work_dir(spark, "grid_forecast"))
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -562,3 +582,30 @@ def station_producer_stream(spark: SparkSession, root: str) -> DataFrame:
     src = _table_stream(spark, root, "station_responses", STATION_RESPONSE_SCHEMA)
     run_until_idle(publish_station_replies(src, f"{state}/messages", f"{state}/checkpoint"))
     return spark.read.parquet(f"{state}/messages")
+
+
+def current_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The newest observation of every station, kept up to date by the stream."""
+    from airlake.schemas import MESSAGE_SCHEMA
+    from airlake.streaming import run_until_idle
+    from airlake.streaming import station_table as table
+
+    state = work_dir(spark, "current_stations")
+    src = _table_stream(spark, root, "station_messages", MESSAGE_SCHEMA)
+    run_until_idle(table.track_current_stations(src, f"{state}/table", f"{state}/checkpoint", "available-now"))
+    return table.current_stations(spark, f"{state}/table")
+
+
+def hourly_station_map(spark: SparkSession, root: str, hours: int = 6) -> DataFrame:
+    """The station map at every full hour, from the station table kept by day."""
+    from airlake.schemas import MESSAGE_SCHEMA
+    from airlake.streaming import run_until_idle
+    from airlake.streaming import station_table as table
+    from airlake.streaming.stations import ingest_station_messages
+
+    state = work_dir(spark, "station_map")
+    src = _table_stream(spark, root, "station_messages", MESSAGE_SCHEMA)
+    keys = ("partition", "offset", "timestamp")
+    run_until_idle(ingest_station_messages(src, f"{state}/appends", f"{state}/checkpoint", "available-now", keys))
+    table.compact_station_table(spark, f"{state}/appends", f"{state}/table")
+    return table.hourly_station_map(table.station_table(spark, f"{state}/appends", f"{state}/table"), hours)

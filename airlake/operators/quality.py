@@ -33,6 +33,13 @@ def _present(c: str) -> Column:
     return col.isNotNull() & ~F.isnan(col) if c != "aqi_level" else col.isNotNull()
 
 
+def _plain_text(column: str) -> Column:
+    """A value in its shortest decimal form, without an exponent."""
+    text = F.col(column).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def expect_not_null(column: str, name: str | None = None) -> Rule:
     """Fails where the column is NULL."""
     return Rule(name or f"{column}_not_null", column, F.col(column).isNull(), F.lit("null"))
@@ -42,14 +49,14 @@ def expect_between(column: str, lo: float, hi: float, name: str | None = None) -
     """Fails where the value is present and outside [lo, hi]; NULL and NaN pass."""
     col = F.col(column)
     fails = F.coalesce(_present(column) & ~col.between(F.lit(lo), F.lit(hi)), F.lit(False))
-    return Rule(name or f"{column}_between", column, fails, col.cast("string"))
+    return Rule(name or f"{column}_between", column, fails, _plain_text(column))
 
 
 def expect_in_set(column: str, values, name: str | None = None) -> Rule:
     """Fails where the value is present and not one of ``values``."""
     col = F.col(column)
     fails = F.coalesce(_present(column) & ~col.isin(list(values)), F.lit(False))
-    return Rule(name or f"{column}_in_set", column, fails, col.cast("string"))
+    return Rule(name or f"{column}_in_set", column, fails, _plain_text(column))
 
 
 def extract_rules(grid: GridSpec | None = None) -> list[Rule]:

@@ -21,6 +21,6 @@ def load_replies(spark: SparkSession, responses: DataFrame, state_root: str) ->
     staged = stage_history(spark, responses, state_root)
     done = load_into_lake(spark, staged.drop("request_id"), f"{state_root}/lake", state_root)
     if done.days:
-        # The star's own cursor may lie after days that these replies revise.
-        load_star(spark, f"{state_root}/lake", f"{state_root}/warehouse", date(*min(done.days)))
+        # Only these days changed, wherever the star's own cursor lies.
+        load_star(spark, f"{state_root}/lake", f"{state_root}/warehouse", days=[date(*d) for d in done.days])
     advance_cursors(responses, staged, state_root)

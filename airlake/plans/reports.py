@@ -163,6 +163,7 @@ def hourly_raster(
     """One day's attribute as hourly grids: one row per hour and grid latitude
     with the values along every grid longitude (NULL where no reading).
 
+    Of several readings of a cell within an hour the last one counts.
     Readings are grouped per (hour, lat) into a longitude-index map; each
     group holds at most one value per grid longitude, so it is bounded by the
     grid width. The hour x latitude skeleton comes from ``spark.range``.
@@ -175,7 +176,8 @@ def hourly_raster(
     lon_index = F.try_element_at(F.map_from_arrays(F.array(*[F.lit(x) for x in lons]), F.sequence(F.lit(0), F.lit(len(lons) - 1))), F.col("lon"))
     rows = (
         lake.where((utc_date_of_epoch("dt") == F.lit(d)) & F.col("lat").isin(lats) & F.col("lon").isin(lons))
-        .select(utc_hour_of_epoch("dt").alias("hour"), "lat", lon_index.alias("i"), F.col(attribute).alias("v"))
+        .groupBy(utc_hour_of_epoch("dt").alias("hour"), "lat", lon_index.alias("i"))
+        .agg(F.max_by(attribute, "dt").alias("v"))
     )
     cells = rows.groupBy("hour", "lat").agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("m"))
     ids = spark.range(24 * grid.n_lat)

@@ -103,19 +103,10 @@ def decode_messages(messages: DataFrame, keys: tuple[str, ...] = ("partition", "
     # Read as the only element of an array, text after the object is an error.
     inside = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
     found = F.from_json(inside, f"array<struct<{MESSAGE_VALUE_SCHEMA}>>")
-    # One parse per message: the struct is built first, then expanded.
-    parsed = messages.select(*keys, found.alias("found")).select(
-        *keys, F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("v")
-    )
-    return parsed.select(
-        *keys,
-        F.col("v.uid").alias("uid"),
-        F.col("v.lat").alias("lat"),
-        F.col("v.lon").alias("lon"),
-        F.col("v.aqi").alias("aqi"),
-        F.when(F.col("v.time").rlike(FULL_TIME), F.try_to_timestamp(F.col("v.time"))).alias("time"),
-        F.col("v.station").alias("station"),
-    )
+    instant = F.transform(found, lambda v: v.withField("time", F.when(v["time"].rlike(FULL_TIME), F.try_to_timestamp(v["time"]))))
+    # Filters on the fields stay above the generator, so each message is parsed once.
+    parsed = messages.select(*keys, instant.alias("found"))
+    return parsed.select(*keys, F.inline_outer(F.when(F.size("found") == 1, F.col("found"))))
 
 
 def message_text(messages: DataFrame) -> DataFrame:
@@ -164,19 +155,3 @@ def fetch_station_boxes(boxes: DataFrame, transport, clock=None) -> DataFrame:
         "polled_at TIMESTAMP, status INT, body STRING"
     )
     return boxes.select("region", "lat1", "lon1", "lat2", "lon2").mapInPandas(call, schema)
-
-
-def publish_messages(messages: DataFrame, kafka_options: dict | None = None, path: str | None = None) -> None:
-    """Send (key, value) messages to the station topic.
-
-    With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``, and for
-    example ``kafka.acks=all``) Spark's Kafka sink sends them, keyed, so a
-    station always lands on one partition. Without a broker, ``path`` gets
-    the messages as Parquet files of (key, value) for a file-fed stream.
-    """
-    if kafka_options:
-        messages.select("key", "value").write.format("kafka").options(**kafka_options).save()
-    elif path:
-        messages.write.mode("append").parquet(path)
-    else:
-        raise ValueError("give kafka_options or path")
