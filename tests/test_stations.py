@@ -134,3 +134,37 @@ def test_snap_requires_coordinates(spark):
     rows = [(0, 0, "1", 16.125, 105.87, "5", None, "S"), (0, 1, "1", None, 105.0, "5", None, "S")]
     out = stations.snap_stations(decoded(spark, rows)).collect()
     assert len(out) == 1 and str(out[0]["grid_lat"]) == "16.25" and str(out[0]["grid_lon"]) == "105.75"
+
+
+def test_each_message_is_parsed_once_whatever_is_filtered(spark, data_dir):
+    from airlake import jobs
+
+    for job in (jobs.recent_stations, jobs.day_events, jobs.region_filter, jobs.earliest_frame):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == plan.count("Relation ["), job.__name__
+
+
+def test_surface_equals_distances_to_every_grid_point(spark):
+    import math
+    from datetime import datetime
+
+    from airlake.operators.grid import GridSpec
+    from airlake.operators.station_surface import station_surface
+    from airlake.streaming.station_table import STATION_ROW
+
+    now = datetime(2025, 6, 7, 5, 30)
+    # Made-up stations: on a grid point, between points, off the edge, far away, and unusable ones.
+    places = [("a", 16.0, 106.0, " 50 "), ("b", 16.1, 106.13, "80"), ("c", 7.8, 101.9, "30"), ("d", 40.0, 10.0, "9"), ("e", 16.0, 106.0, "-"), ("f", 16.0, 106.0, "NaN"), (None, 16.0, 106.0, "1")]
+    rows = [(0, i, now, u, la, lo, aqi, now, "S") for i, (u, la, lo, aqi) in enumerate(places)]
+    got = {(r["lat"], r["lon"]): (r["stations"], r["aqi"]) for r in station_surface(spark.createDataFrame(rows, STATION_ROW)).collect()}
+    want, grid = {}, GridSpec()
+    for lat in grid.latitudes():
+        for lon in grid.longitudes():
+            near = [(math.hypot(lat - la, lon - lo), float(aqi)) for _, la, lo, aqi in places[:4]]
+            near = [(d, aqi) for d, aqi in near if d <= 0.5]
+            exact = [aqi for d, aqi in near if d == 0]
+            if near:
+                mean = sum(exact) / len(exact) if exact else sum(a / d**2 for d, a in near) / sum(1 / d**2 for d, _ in near)
+                want[lat, lon] = (len(near), mean)
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1]) for k in want)
