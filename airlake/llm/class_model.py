@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.arrow_words import batch_words
+from airlake.llm.arrow_words import batch_words, raw_words
 from airlake.llm.tables import stored
 
 CLASSES = 128
@@ -46,7 +46,7 @@ END = 0
 
 def _hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash and ending group of each word."""
-    raw = words.cast(pa.binary()).to_pylist()
+    raw = raw_words(words)
     found = np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw)).view(np.int64)
     return found, np.fromiter((crc32(w[-3:]) % ENDINGS for w in raw), np.int32, len(raw))
 

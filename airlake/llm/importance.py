@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlake.llm.arrow_words import batch_words
+from airlake.llm.arrow_words import batch_words, raw_words
 from airlake.llm.tables import stored
 
 #: Everything but digits, lower-case letters and characters beyond ASCII.
@@ -31,7 +31,7 @@ BUCKETS = 10_000
 def feature_buckets(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number and bucket of every n-gram of 1 to ``longest`` words, and the words of each text."""
     words, index, lengths = batch_words(texts, BETWEEN)
-    raw = words.cast(pa.binary()).to_pylist()
+    raw = raw_words(words)
     text = np.repeat(np.arange(len(lengths)), lengths)
     hashed = np.fromiter((crc32(w) % buckets for w in raw), np.int64, len(raw))
     texts_of, found = [text], [hashed[index]]

@@ -20,19 +20,31 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from airlake.llm.arrow_words import batch_words, raw_words
 from airlake.llm.tables import stored
 from airlake.llm.tokens import tokenizer_text, worker_tokenizer
 
 CACHED_WORDS = 400_000
+#: Texts are tokenized in groups of this size.
+BYTES_AT_ONCE = 8_000_000
 #: Words of these characters are split, lower-cased and normalised alike everywhere.
 PLAIN = re.compile(r"[!-~\xa1-\xac\xae-\xff]+")
 WORD_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|[0-9\xb2\xb3\xb9\xbc-\xbe]|(?:[^\w\s]|_)+")
 
 
+def _parts(word: str) -> list[str]:
+    """What the tokenizer encodes on its own, or the whole word if that is not certain."""
+    if word.isascii() and word.isalpha():
+        return [word.lower()]
+    plain = PLAIN.fullmatch(word) and "<|" not in word and unicodedata.is_normalized("NFC", word)
+    return WORD_PARTS.findall(word.lower()) if plain else [word]
+
+
 class WordIds(dict):
     """Token ids (little-endian 32-bit) of each white-space separated word of a text."""
 
@@ -46,15 +58,12 @@ class WordIds(dict):
             self.clear()
         if len(self.parts) > CACHED_WORDS:
             self.parts.clear()
-        missing = {w: w.decode() for w in set(words) if w not in self}
-        split = {}
-        for raw, word in missing.items():
-            plain = PLAIN.fullmatch(word) and "<|" not in word and unicodedata.is_normalized("NFC", word)
-            split[raw] = WORD_PARTS.findall(word.lower()) if plain else [word]
+        split = {raw: _parts(raw.decode()) for raw in words if raw not in self}
         parts = list({p for found in split.values() for p in found}.difference(self.parts))
         encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, encoded, strict=True))
-        self.update((raw, b"".join(map(self.parts.__getitem__, found))) for raw, found in split.items())
+        known = self.parts
+        self.update((raw, known[found[0]] if len(found) == 1 else b"".join([known[p] for p in found])) for raw, found in split.items())
 
 
 @lru_cache(maxsize=2)
@@ -62,17 +71,28 @@ def _worker(source) -> WordIds:
     return WordIds(worker_tokenizer(source.value))
 
 
-def text_ids(text: bytes, ids: WordIds) -> bytes:
-    """Ids of a text as little-endian 32-bit numbers."""
-    words = text.split()
-    try:
-        return b"".join(map(ids.__getitem__, words))
-    except KeyError:
-        found = []
-        for start in range(0, len(words), CACHED_WORDS):
-            ids.add(words[start : start + CACHED_WORDS])
-            found.append(b"".join(map(ids.__getitem__, words[start : start + CACHED_WORDS])))
-        return b"".join(found)
+def text_ids(texts: pa.Array, ids: WordIds) -> Iterator[np.ndarray]:
+    """Token ids of each text. Words are looked up once for all texts given."""
+    words, index, lengths = batch_words(texts, fold=False)
+    raw = raw_words(words)
+    ids.add(raw)
+    known = [ids[w] for w in raw]
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    every, starts = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+    # Each token of the texts copies its word's run of ids to the next free places.
+    run = sizes[index]
+    ends = np.concatenate(([0], np.cumsum(run)))
+    found = every[np.arange(ends[-1]) + np.repeat(starts[index] - ends[:-1], run)]
+    bounds = ends[np.concatenate(([0], np.cumsum(lengths)))]
+    return (found[a:b] for a, b in zip(bounds, bounds[1:], strict=False))
+
+
+def _groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """Neighbouring texts of about ``BYTES_AT_ONCE`` together."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // BYTES_AT_ONCE, append=-1)) + 1
+    for start, stop in zip([0, *cuts], cuts, strict=False):
+        yield texts.slice(start, stop - start)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -90,13 +110,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
         ids, rows = _worker(source), []
-        for text in texts:
-            data = text_ids(text.as_py() or b"", ids) + end
+        for found in (f for group in _groups(texts) for f in text_ids(group, ids)):
+            data = found.tobytes() + end
             pieces = (data[i : i + step] for i in range(0, len(data), step))
             rows.append([{"start": i * capacity, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for i, p in enumerate(pieces)])
         return pa.array(rows, kind)
 
-    pieces = docs.select("doc_id", F.posexplode(cut(F.col("text").cast("binary"))).alias("piece", "of"))
+    pieces = docs.select("doc_id", F.posexplode(cut(F.col("text").cast("string"))).alias("piece", "of"))
     return pieces.select("doc_id", "piece", "of.*")
 
 
