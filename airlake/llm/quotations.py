@@ -1,9 +1,10 @@
 """Conversations without quotations, ordered by who replies to whom.
 
 Chat turns often repeat what they answer, with a ``>`` before each quoted line and
-more of them for quotes within quotes. Quoted passages are cut out, normalised and
-hashed; the hash finds the earlier turn of the same conversation that holds the
-passage, and so the turn that is answered. Only built-in column functions are used.
+more of them for quotes within quotes. Neighbouring quoted lines of one level make a
+passage. Passages are cut out, normalised and hashed; the hash finds the earlier turn of
+the same conversation that holds the passage, however its lines were broken, and so the
+turn that is answered. Only built-in column functions are used.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from airlake.llm.tables import stored
 
 _MARKS = r"^[ \t]*((?:>[ \t]?)+)"
+_UNIT_END = r"(?<=[.!?])[ \t]+|(?<=[。！？])|\n"
 
 
 def quote_level(line: Column) -> Column:
@@ -26,6 +28,92 @@ def normalised(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def run_hashes(words: Column, top: Column) -> Column:
+    """Hashes of the runs of 1, 2, 4 ... 2^``top`` words, one array by place for each length.
+
+    ``words`` holds a hash for each word, at least 2^``top``. A run's hash is made of those
+    of its two halves.
+    """
+
+    def doubled(levels: Column, step: Column) -> Column:
+        runs, width = F.element_at(levels, -1), F.pow(F.lit(2), step - 1).cast("int")
+        left = F.size(runs) - width
+        return F.array_append(
+            levels, F.zip_with(F.slice(runs, 1, left), F.slice(runs, width + 1, left), lambda x, y: F.xxhash64(x, y))
+        )
+
+    steps = F.when(top > 0, F.sequence(F.lit(1), top)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, F.array(words), doubled)
+
+
+def _top(count: Column) -> Column:
+    """The largest n for which 2^n is at most ``count``."""
+    return F.char_length(F.bin(count)) - 1
+
+
+def _word_hashes(words: Column) -> Column:
+    return F.transform(F.split(words, " "), lambda word: F.xxhash64(word))
+
+
+def first_speakers(said: DataFrame, passages: DataFrame) -> DataFrame:
+    """The first turn that holds each passage as a run of whole lines or sentences.
+
+    ``said`` has ``conv_id``, ``turn`` and ``units`` (normalised lines and sentences in
+    order, none empty); ``passages`` has ``conv_id`` and ``passage`` (normalised, not empty).
+    Returns ``conv_id``, ``passage`` and ``source`` for those found. Any run of words is
+    covered by two runs of 2^n words, one from its start and one to its end. So turns
+    only list these runs, where a unit starts or ends, and joins on their hashes find the
+    rest: no turn is compared with each passage, and equal turns are looked at once.
+    """
+    hashed = passages.distinct().withColumn("hashes", _word_hashes(F.col("passage")))
+    hashed = hashed.withColumn("length", F.size("hashes")).withColumn("top", _top(F.col("length")))
+    hashed = hashed.withColumn("runs", F.element_at(run_hashes(F.col("hashes"), F.col("top")), -1))
+    asked = stored(
+        hashed.select("conv_id", "passage", "length", "top", F.get("runs", F.lit(0)).alias("head"), F.element_at("runs", -1).alias("tail")),
+        "asked-passages",
+    )
+    tops = asked.groupBy("conv_id").agg(F.collect_set("top").alias("tops"), F.max("top").alias("most"))
+    texts = said.groupBy("conv_id", "units").agg(F.min("turn").alias("source")).join(tops, "conv_id")
+
+    def marked(unit: Column) -> Column:
+        hashes = _word_hashes(unit)
+        return F.transform(
+            hashes, lambda h, i: F.struct(h.alias("hash"), (i == 0).alias("first"), (i == F.size(F.split(unit, " ")) - 1).alias("last"))
+        )
+
+    texts = texts.select("conv_id", "source", "tops", "most", F.flatten(F.transform("units", marked)).alias("words"))
+    levels = run_hashes(F.col("words.hash"), F.least("most", _top(F.size("words"))))
+
+    def runs_of(top: Column) -> Column:
+        width = F.pow(F.lit(2), top).cast("int")
+        places = F.transform(
+            F.get(F.col("levels"), top),
+            lambda h, i: F.struct(
+                top.alias("top"), i.alias("place"), h.alias("hash"),
+                F.get(F.col("words.first"), i).alias("starts"), F.get(F.col("words.last"), i + width - 1).alias("ends"),
+            ),
+        )
+        return F.filter(places, lambda run: run["starts"] | run["ends"])
+
+    fitting = F.filter("tops", lambda top: top < F.size("levels"))
+    runs = stored(
+        texts.withColumn("levels", levels)
+        .select("conv_id", "source", F.explode(F.flatten(F.transform(fitting, runs_of))).alias("run"))
+        .select("conv_id", "source", "run.*"),
+        "spoken-runs",
+    )
+    # Fewer than 2^(top + 1) lengths for each head.
+    heads = asked.groupBy("conv_id", "top", F.col("head").alias("hash")).agg(F.collect_set("length").alias("lengths"))
+    begun = (
+        runs.where("starts").join(heads, ["conv_id", "top", "hash"])
+        .select("conv_id", "source", "top", F.col("hash").alias("head"), "place", F.explode("lengths").alias("length"))
+        .withColumn("place", F.col("place") + F.col("length") - F.pow(F.lit(2), "top").cast("int"))
+    )
+    closed = runs.where("ends").select("conv_id", "source", "top", "place", F.col("hash").alias("tail"))
+    found = begun.join(closed, ["conv_id", "source", "top", "place"]).groupBy("conv_id", "length", "head", "tail").agg(F.min("source").alias("source"))
+    return asked.join(found, ["conv_id", "length", "head", "tail"]).select("conv_id", "passage", "source")
+
+
 def reply_order(links: DataFrame) -> DataFrame:
     """Place of every turn in its conversation when each reply follows what it answers.
 
@@ -82,37 +170,59 @@ def link_quotations(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Returns one row for
     each turn: ``conv_id``, ``turn``, ``role``, ``text`` without quoted lines,
-    ``quotes`` (number of quoted lines with words), ``reply_to`` (the turn that
-    first said a quoted line, by the line of lowest level and of these the latest;
-    without a found quotation the number before, null for turn 0), and ``quoted`` (whether a
+    ``quotes`` (number of quoted lines with words), ``reply_to``, ``quoted`` (whether a
     quotation named it), and ``thread``, ``depth`` and ``position`` as in ``reply_order``,
-    null without conv_id or turn. A null text counts as empty. Rows that repeat a turn
-    number each stay and share a position, and quotations of either find that number.
+    null without conv_id or turn.
+
+    ``reply_to`` is the turn that first said a quoted passage, as whole lines or
+    sentences; of several, the one of the lowest level and of these the latest. Where no
+    passage of a level is found, its single lines are looked for, as someone may have left
+    lines out. Without a found quotation it is the number before, null for turn 0.
+
+    A null text counts as empty. Rows that repeat a turn number each stay and share a
+    position, and quotations of either find that number.
     """
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
     levels = F.transform(
         lines, lambda line: F.struct(quote_level(line).alias("level"), normalised(line).alias("words"), line.alias("line"))
     )
-    parsed = turns.select("conv_id", "turn", "role", levels.alias("lines")).select(
-        "conv_id",
-        "turn",
-        "role",
-        F.btrim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n"), F.lit("\n")).alias("text"),
-        F.filter("lines", lambda x: (x["level"] > 0) & (x["words"] != "")).alias("quoted_lines"),
-        F.filter("lines", lambda x: (x["level"] == 0) & (x["words"] != "")).alias("own_lines"),
+    own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
+    opening = F.filter(
+        F.transform("lines", lambda x, i: F.when((i == 0) | (x["level"] != F.get("lines", i - 1)["level"]), i)), lambda i: i.isNotNull()
+    )
+
+    def passage(start: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("opening", i + 1), F.size("lines"))
+        words = F.transform(F.slice("lines", start + 1, end - start), lambda x: x["words"])
+        return F.struct(
+            F.get("lines", start)["level"].alias("level"), F.array_join(F.filter(words, lambda w: w != ""), " ").alias("words"), F.lit(1).alias("whole")
+        )
+
+    parsed = stored(
+        turns.select("conv_id", "turn", "role", levels.alias("lines")).withColumn("opening", opening).select(
+            "conv_id",
+            "turn",
+            "role",
+            F.btrim(own, F.lit("\n")).alias("text"),
+            F.filter("lines", lambda x: (x["level"] > 0) & (x["words"] != "")).alias("quoted_lines"),
+            F.filter(F.transform("opening", passage), lambda x: (x["level"] > 0) & (x["words"] != "")).alias("passages"),
+        ),
+        "parsed-turns",
     )
-    asked = parsed.select("conv_id", "turn", F.explode("quoted_lines").alias("q")).select(
-        "conv_id", F.col("turn").alias("by"), F.col("q.level").alias("level"), F.xxhash64("q.words").alias("passage")
-    ).distinct()
-    said = parsed.select("conv_id", "turn", F.explode("own_lines").alias("o")).select(
-        "conv_id", F.col("turn").alias("source"), F.xxhash64("o.words").alias("passage")
+    single = F.transform("quoted_lines", lambda x: F.struct(x["level"].alias("level"), x["words"].alias("words"), F.lit(0).alias("whole")))
+    asked = (
+        parsed.where("conv_id is not null and turn is not null")
+        .select("conv_id", F.col("turn").alias("by"), F.explode(F.concat("passages", single)).alias("q"))
+        .groupBy("conv_id", "by", "q.level", F.col("q.words").alias("passage"))
+        .agg(F.max("q.whole").alias("whole"))
     )
-    first_said = stored(said.groupBy("conv_id", "passage").agg(F.min("source").alias("source")), "said-lines")
+    units = F.filter(F.transform(F.split("text", _UNIT_END), normalised), lambda unit: unit != "")
+    said = parsed.where("conv_id is not null and turn is not null").select("conv_id", "turn", units.alias("units")).where(F.size("units") > 0)
     origin = stored(
-        asked.join(first_said, ["conv_id", "passage"])
+        asked.join(first_speakers(said, asked.select("conv_id", "passage")), ["conv_id", "passage"])
         .where("source < by")
         .groupBy("conv_id", F.col("by").alias("turn"))
-        .agg(F.max(F.struct((-F.col("level")).alias("near"), F.col("source"))).alias("best"))
+        .agg(F.max(F.struct((-F.col("level")).alias("near"), "whole", "source")).alias("best"))
         .select("conv_id", "turn", F.col("best.source").alias("found")),
         "quoted-turns",
     )

@@ -278,3 +278,36 @@ def test_branches_of_a_conversation_stand_in_reply_order(spark):
     assert [(r["position"], r["turn"], r["thread"], r["depth"]) for r in rows] == [
         (0, 0, 0, 0), (1, 1, 0, 1), (2, 2, 0, 2), (3, 4, 0, 2), (4, 3, 0, 1), (5, 5, 0, 1), (6, 6, 0, 2), (7, 8, 8, 0)
     ]
+
+
+def test_wrapped_and_nested_quotations_find_their_turn(spark):
+    # Made-up chat turns.
+    turns = [
+        (0, "The boat leaves at nine. Bring warm clothes\nand enough water for two days."),
+        (1, "Who else comes along?"),
+        (2, "> Bring warm clothes and enough\n> water for two\n> days.\nI will."),
+        (3, ">> the boat leaves at nine bring\n>> warm clothes\n> I will\nGood."),
+        (4, "> warm clothes and enough\nA part of a sentence names nobody."),
+        (5, "> The boat leaves at nine.\n> Who else comes along?\nTwo turns at once."),
+        (6, ">> Bring warm clothes\n>\n> Good.\n\n> who else comes along\nAgain."),
+    ]
+    frame = spark.createDataFrame([(1, t, "user", x) for t, x in turns], "conv_id long, turn long, role string, text string")
+    got = {r["turn"]: (r["reply_to"], r["quoted"]) for r in quotations.link_quotations(frame).collect()}
+    assert got == {0: (None, False), 1: (0, False), 2: (0, True), 3: (2, True), 4: (3, False), 5: (1, True), 6: (3, True)}
+
+
+def test_first_speakers_match_a_search_through_all_turns(spark):
+    g = random.Random(5)
+    said = [(c, t, [" ".join(g.choices("abc", k=g.randint(1, 4))) for _ in range(g.randint(1, 6))]) for c in range(4) for t in range(12)]
+    asked = {(c, " ".join(g.choices("abc", k=g.randint(1, 9)))) for c in range(5) for _ in range(60)}
+    asked |= {(c, " ".join(units[i:])) for c, _, units in said for i in range(len(units))}
+    expected = {}
+    for c, t, units in said:
+        runs = {" ".join(units[i:j]) for i in range(len(units)) for j in range(i + 1, len(units) + 1)}
+        for passage in runs:
+            if (c, passage) in asked:
+                expected.setdefault((c, passage), t)
+    found = quotations.first_speakers(
+        spark.createDataFrame(said, "conv_id long, turn long, units array<string>"), spark.createDataFrame(sorted(asked), "conv_id long, passage string")
+    )
+    assert {(r["conv_id"], r["passage"]): r["source"] for r in found.collect()} == expected
