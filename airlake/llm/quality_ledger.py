@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlake.llm.tables import stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -157,11 +159,26 @@ def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def only_failure(policy: Policy) -> Column:
+    """Name of the one rule of ``policy`` that a ledger row fails, null if none or several."""
+    failed = F.col("failures").bitwiseAND(F.lit(policy.mask).cast("long"))
+    return F.coalesce(*[F.when(failed == 1 << i, name) for i, (name, _) in enumerate(RULES)])
+
+
 def quality_decisions(docs: DataFrame, policy: Policy = CLEAN_TEXT_1) -> DataFrame:
-    """Measurements of every document, ``base_failed`` (too short or too
-    repetitive) and ``kept``, the verdict of ``policy``."""
-    return quality_ledger(docs).select(
+    """Measurements and verdict of every document, from a stored ledger.
+
+    Returns the ledger's columns with ``base_failed`` (too short or too repetitive),
+    ``kept`` (the verdict of ``policy``), ``only_failure`` (the rule that alone keeps the
+    document out) and ``regained`` (how many documents dropping that rule would bring
+    back). Texts are read once, for the ledger; all else reads the ledger.
+    """
+    ledger = stored(quality_ledger(docs), "quality-ledger")
+    # One row for each rule.
+    costs = F.broadcast(ablation(ledger, policy).select(F.col("rule").alias("only_failure"), F.col("failed_alone").alias("regained")))
+    return ledger.withColumn("only_failure", only_failure(policy)).join(costs, "only_failure", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(BASE)).alias("base_failed"),
         (passes(BASE) & passes(policy)).alias("kept"),
+        "n_lines", "failures", "only_failure", "regained",
     )

@@ -108,6 +108,16 @@ def test_quality_measurements(spark, texts):
         assert got[i] == (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered))
 
 
+def test_verdicts_and_costs_of_rules_come_from_the_ledger(spark):
+    words = " ".join(f"word{i}" for i in range(25))
+    docs = {1: words, 2: "too short", 3: words + " # # #", 4: words + " $ $ $ $", 5: "# # # # #", 6: None, 7: f"{words} {words}"}
+    got = {r["doc_id"]: (r["base_failed"], r["kept"], r["only_failure"], r["regained"]) for r in quality_ledger.quality_decisions(make(spark, docs)).collect()}
+    assert got == {
+        1: (False, True, None, None), 2: (True, False, "too_few_words", 2), 3: (False, False, "many_symbols", 2), 4: (False, False, "many_symbols", 2),
+        5: (True, False, None, None), 6: (True, False, "too_few_words", 2), 7: (True, False, "repeated_words", 1),
+    }
+
+
 def test_ablation_counts_documents_of_each_rule(spark):
     rows = spark.createDataFrame([(0,), (1,), (1,), (3,), (4,)], "failures long")
     got = {r["rule"]: (r["failed"], r["failed_alone"]) for r in quality_ledger.ablation(rows, quality_ledger.BASE).collect()}
