@@ -609,3 +609,21 @@ def hourly_station_map(spark: SparkSession, root: str, hours: int = 6) -> DataFr
     run_until_idle(ingest_station_messages(src, f"{state}/appends", f"{state}/checkpoint", "available-now", keys))
     table.compact_station_table(spark, f"{state}/appends", f"{state}/table")
     return table.hourly_station_map(table.station_table(spark, f"{state}/appends", f"{state}/table"), hours)
+
+
+def haze_events(spark: SparkSession, root: str, limit: float = 55.4) -> DataFrame:
+    """Spells of unhealthy air followed over neighbouring cells, with start, extent and peak."""
+    from airlake.plans import haze
+
+    return haze.haze_events(lake(spark, root), limit)
+
+
+def replies_to_live_map(spark: SparkSession, root: str) -> DataFrame:
+    """Landed poll replies through topic and station table to the newest observation of every station."""
+    from airlake.streaming import live_map, run_until_idle
+
+    state = work_dir(spark, "live_map")
+    replies = _table_stream(spark, root, "station_responses", read_table(spark, root, "station_responses").schema)
+    run_until_idle(live_map.publish_replies(replies, f"{state}/topic", f"{state}/published"))
+    run_until_idle(live_map.ingest_replies(spark, f"{state}/topic", f"{state}/table", f"{state}/ingested"))
+    return live_map.live_map(spark.read.parquet(f"{state}/table"))

@@ -13,26 +13,27 @@ from pyspark.sql import functions as F
 from airlake.schemas import MESSAGE_VALUE_SCHEMA, STATION_BODY_SCHEMA, STATION_ITEM_SCHEMA
 
 
-def station_items(responses: DataFrame) -> DataFrame:
+def station_items(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per reported station with a usable AQI.
 
     Only HTTP 200 replies whose body is a JSON object with status ``ok`` and
     an array ``data`` count; errors, timeouts, HTML and non-objects give
     nothing. Items whose ``aqi`` is ``-``, null or absent are dropped and
     nothing else is filtered, so a station inside two boxes stays twice.
-    Columns: poll_id, raw item JSON, uid text, whether uid is a JSON number,
-    lat, lon, aqi, time and name.
+    Columns: poll_id, place in the reply, raw item JSON, uid text, whether uid is
+    a JSON number, lat, lon, aqi, time, name, and the columns of the reply named in ``keep``.
     """
     body = F.from_json(F.col("body"), STATION_BODY_SCHEMA)
     ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
-        "poll_id", body.alias("b")
+        "poll_id", *keep, body.alias("b")
     )
     ok = ok.where((F.col("b.status") == "ok") & F.col("b.data").isNotNull())
-    items = ok.select("poll_id", F.posexplode("b.data").alias("item_no", "item"))
+    items = ok.select("poll_id", *keep, F.posexplode("b.data").alias("item_no", "item"))
     # Parse each item once into a struct, then expand it: extracting fields
     # straight from the parse expression would parse the text once per field.
     parsed = items.select(
         "poll_id",
+        *keep,
         "item_no",
         "item",
         F.from_json(F.col("item"), STATION_ITEM_SCHEMA).alias("p"),
@@ -40,6 +41,7 @@ def station_items(responses: DataFrame) -> DataFrame:
     )
     out = parsed.select(
         "poll_id",
+        *keep,
         "item_no",
         "item",
         F.col("p.uid").alias("uid"),
@@ -56,8 +58,8 @@ def station_items(responses: DataFrame) -> DataFrame:
     return out.where(F.col("aqi").isNotNull() & (F.col("aqi") != "-"))
 
 
-def encode_messages(items: DataFrame) -> DataFrame:
-    """Keyed topic messages of station items: (poll_id, key, value).
+def encode_messages(items: DataFrame, *keep: str) -> DataFrame:
+    """Keyed topic messages of station items: poll_id, key, value and the columns in ``keep``.
 
     key is the UTF-8 uid text (``None`` when absent). value is a UTF-8 JSON
     object with exactly uid, lat, lon, aqi, time and station, absent fields
@@ -82,6 +84,7 @@ def encode_messages(items: DataFrame) -> DataFrame:
             "poll_id",
             F.encode(key, "UTF-8").alias("key"),
             F.encode(value, "UTF-8").alias("value"),
+            *keep,
         )
     )
 

@@ -62,8 +62,8 @@ def publish(
     """Publish ``messages`` to the topic under ``root`` and report what became of each.
 
     Returns the messages with ``sent``, ``partition`` and ``offset`` (null if not sent).
-    Equal keys share a partition, and a column ``timestamp``, if there is one, is the
-    broker time. Offsets go on from the topic's last ones without gaps. They are given
+    Equal keys share a partition. Columns ``timestamp`` and ``headers``, if there are any, are
+    the broker time and the headers of a message. Offsets go on from the topic's last ones without gaps. They are given
     in parallel: rows are sorted by partition over all tasks, and each run of rows
     starts where the runs before it end, so a busy key or partition is no single task's work.
     """
@@ -95,7 +95,8 @@ def publish(
     numbered = spark.read.parquet(f"{path}/numbered")
     time = F.col("timestamp") if "timestamp" in messages.columns else F.current_timestamp()
     numbered.select(
-        "key", "value", F.lit(topic).alias("topic"), "partition", "offset", time.alias("timestamp"), F.lit(0).alias("timestampType")
+        "key", "value", F.lit(topic).alias("topic"), "partition", "offset", time.alias("timestamp"), F.lit(0).alias("timestampType"),
+        *(c for c in messages.columns if c == "headers"),
     ).write.mode("append").parquet(root)
     refused = tried.where("error is not null").withColumn("offset", F.lit(None).cast("long"))
     return numbered.unionByName(refused).select(*messages.columns, F.col("error").isNull().alias("sent"), "partition", "offset")

@@ -15,9 +15,8 @@ from airlake.llm.decontaminate import drop_contaminated
 from airlake.llm.packing import pack_documents
 from airlake.llm.simhash import drop_near_duplicates
 from airlake.llm.suffix_dedup import without_repeats
-from airlake.llm.tables import stored
 from airlake.llm.toxicity import drop_toxic
-from airlake.sources.tables import read_table
+from airlake.sources.tables import read_table, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
