@@ -9,6 +9,8 @@ turn that is answered. Only built-in column functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +116,20 @@ def first_speakers(said: DataFrame, passages: DataFrame) -> DataFrame:
     return asked.join(found, ["conv_id", "length", "head", "tail"]).select("conv_id", "passage", "source")
 
 
+def _climb(rows: DataFrame, settled: list[DataFrame]) -> DataFrame:
+    """``rows``, each moved on from the turn ``up`` to where that one has got.
+
+    ``total`` adds up the amounts on the way and ``thread`` becomes that of ``up``.
+    ``settled`` holds rows that have no turn above them any more.
+    """
+    names = ["conv_id", "turn", "up", "total", "thread"]
+    reached = reduce(DataFrame.union, [part.select(names) for part in (rows, *settled)])
+    above = reached.toDF("conv_id", "up", "next", "more", "top")
+    return rows.join(above, ["conv_id", "up"]).drop("up", "thread").withColumn("total", F.col("total") + F.col("more")).drop(
+        "more"
+    ).withColumnsRenamed({"next": "up", "top": "thread"})
+
+
 def reply_order(links: DataFrame) -> DataFrame:
     """Place of every turn in its conversation when each reply follows what it answers.
 
@@ -122,47 +138,48 @@ def reply_order(links: DataFrame) -> DataFrame:
     begins), ``depth`` (replies from there) and ``position`` (from 0: a turn, then each
     reply to it with all that follows from that reply, by turn number). A turn that
     answers none of the rows begins a thread. Each round doubles the distance looked
-    up, so a chain of n replies takes about log n rounds.
+    up, so a chain of n replies takes about log n rounds, and a turn takes part only
+    until it has reached the start of its thread.
     """
     there = links.select("conv_id", F.col("turn").alias("reply_to"), F.lit(True).alias("there"))
     nodes = stored(
         links.join(there, ["conv_id", "reply_to"], "left").select("conv_id", "turn", F.when(F.col("there"), F.col("reply_to")).alias("parent")),
         "turn-parents",
     )
-    reply = F.col("parent").isNotNull().cast("long")
-    trees = nodes.select(
-        "conv_id", "turn", "parent", F.col("parent").alias("up"), F.lit(1).cast("long").alias("size"),
-        reply.alias("depth"), F.coalesce("parent", "turn").alias("thread"),
+    one = F.lit(1).cast("long")
+    rows = nodes.select(
+        "conv_id", "turn", F.col("parent").alias("up"), F.when(F.col("parent").isNotNull(), one).otherwise(0).alias("total"),
+        F.coalesce("parent", "turn").alias("thread"), one.alias("size"),
     )
-    while not trees.where("up is not null").isEmpty():
-        below = trees.where("up is not null").groupBy("conv_id", F.col("up").alias("turn")).agg(F.sum("size").alias("below"))
-        above = trees.select(
-            "conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("thread").alias("top")
-        )
-        trees = stored(
-            trees.join(below, ["conv_id", "turn"], "left").join(above, ["conv_id", "up"], "left").select(
-                "conv_id", "turn", "parent", F.col("next").alias("up"), (F.col("size") + F.coalesce("below", F.lit(0))).alias("size"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("top", "thread").alias("thread"),
-            ),
-            "turn-trees",
-        )
+    settled, following = [rows.where("up is null")], []
+    rows = rows.where("up is not null")
+    while not rows.isEmpty():
+        following.append(stored(rows.groupBy("conv_id", F.col("up").alias("turn")).agg(F.sum("size").alias("below")), "turns-below"))
+        grown = rows.join(following[-1], ["conv_id", "turn"], "left").withColumn("size", F.col("size") + F.coalesce("below", F.lit(0))).drop("below")
+        moved = stored(_climb(grown, settled), "turn-threads")
+        settled.append(moved.where("up is null"))
+        rows = moved.where("up is not null")
+    threads = reduce(DataFrame.unionByName, settled).select("conv_id", "turn", "thread", F.col("total").alias("depth"))
+
+    sizes = nodes.withColumn("size", one)
+    if following:
+        below = reduce(DataFrame.union, following).groupBy("conv_id", "turn").agg(F.sum("below").alias("below"))
+        sizes = nodes.join(below, ["conv_id", "turn"], "left").withColumn("size", one + F.coalesce("below", F.lit(0)))
     earlier = Window.partitionBy("conv_id", "parent").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     places = stored(
-        trees.select(
-            "conv_id", "turn", "thread", "depth", F.col("parent").alias("up"),
-            (reply + F.coalesce(F.sum("size").over(earlier), F.lit(0))).alias("position"),
+        sizes.select(
+            "conv_id", "turn", F.col("parent").alias("up"),
+            (F.col("parent").isNotNull().cast("long") + F.coalesce(F.sum("size").over(earlier), F.lit(0))).alias("total"), F.col("turn").alias("thread"),
         ),
         "turn-places",
     )
-    while not places.where("up is not null").isEmpty():
-        above = places.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("position").alias("more"))
-        places = stored(
-            places.join(above, ["conv_id", "up"], "left").select(
-                "conv_id", "turn", "thread", "depth", F.col("next").alias("up"), (F.col("position") + F.coalesce("more", F.lit(0))).alias("position")
-            ),
-            "turn-places",
-        )
-    return places.drop("up")
+    settled, rows = [places.where("up is null")], places.where("up is not null")
+    while not rows.isEmpty():
+        moved = stored(_climb(rows, settled), "turn-places")
+        settled.append(moved.where("up is null"))
+        rows = moved.where("up is not null")
+    positions = reduce(DataFrame.unionByName, settled).select("conv_id", "turn", F.col("total").alias("position"))
+    return threads.join(positions, ["conv_id", "turn"])
 
 
 def link_quotations(turns: DataFrame) -> DataFrame:

@@ -321,3 +321,22 @@ def test_first_speakers_match_a_search_through_all_turns(spark):
         spark.createDataFrame(said, "conv_id long, turn long, units array<string>"), spark.createDataFrame(sorted(asked), "conv_id long, passage string")
     )
     assert {(r["conv_id"], r["passage"]): r["source"] for r in found.collect()} == expected
+
+
+def test_reply_order_matches_a_walk_through_each_conversation(spark):
+    g = random.Random(8)
+    parents = {(0, t): t - 1 for t in range(40)} | {(c, t): g.randint(-1, t - 1) for c in range(1, 6) for t in range(25) if g.random() < 0.9}
+    parents |= {(7, 0): None}
+    expected = {}
+
+    def walk(c, turn, thread, depth):
+        expected[c, turn] = (thread, depth, sum(k[0] == c for k in expected))
+        for below in sorted(t for (conv, t), up in parents.items() if conv == c and up == turn):
+            walk(c, below, thread, depth + 1)
+
+    for c, turn in sorted(parents):
+        if (c, parents[c, turn]) not in parents:
+            walk(c, turn, turn, 0)
+    links = spark.createDataFrame([(*k, up) for k, up in parents.items()], "conv_id long, turn long, reply_to long")
+    assert {(r["conv_id"], r["turn"]): (r["thread"], r["depth"], r["position"]) for r in quotations.reply_order(links).collect()} == expected
+    assert quotations.reply_order(links.limit(0)).count() == 0
