@@ -8,12 +8,13 @@ Sorting a suffix for every byte would move each text hundreds of times over, so
 array is sparse. It holds the suffixes that start at anchors: places whose ``LEAD``
 leading bytes hash lowest among all places of some string of ``LENGTH`` bytes. Such
 a string always holds an anchor, at the same offset in each of its copies, so no
-copy is missed. Suffixes are range-partitioned by their leading bytes (hashed, with
-splitters that Spark samples) and sorted within each partition by leading bytes,
-then surroundings; suffixes with equal leading bytes share a partition, so
-neighbours need no look across its edge. Neighbours with equal surroundings are
-repeated as a whole. Where only the leading bytes agree, the surroundings are
-fetched and compared string by string.
+copy is missed. Suffixes are range-partitioned by their leading bytes, then their
+surroundings (both hashed, with splitters that Spark samples), and sorted within each
+partition. However common a string is, its suffixes spread over as many partitions as
+they need; the outermost suffixes of each partition are compared with those of the
+next in a second, small step. Neighbours with equal surroundings are repeated as a
+whole. Where only the leading bytes agree, the surroundings are fetched and compared
+string by string.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.sources.tables import stored
@@ -31,8 +32,10 @@ LENGTH = 200
 LEAD = 50
 BEFORE = LENGTH - LEAD
 AT_ONCE = 1 << 20
-#: Larger groups of suffixes with equal leading bytes are compared by joins.
+#: Larger groups of suffixes with equal leading bytes are spread out and compared by joins.
 GROUP_LIMIT = 20_000
+#: Smaller groups are compared together up to about this many suffixes.
+TOGETHER = 2_000
 #: Strings that start side by side are joined as one block first.
 BLOCK = 16
 _BASE = 0x9E3779B97F4A7C15
@@ -108,7 +111,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each sorted suffix with the ones beside it.
 
     ``repeated``: its surroundings occur again. ``compare``: a neighbour shares
-    only its leading bytes, so its strings must be compared.
+    only its leading bytes, so its strings must be compared. ``edge``: the first or
+    last suffix of the partition, with a neighbour that this task does not see.
     """
     names = ("lead", "around", "row", "place")
     held = None
@@ -119,10 +123,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = np.concatenate(([False], around[1:] == around[:-1], [False])) & same_lead
         repeated = same[:-1] | same[1:]
         compare = (same_lead & ~same)[:-1] | (same_lead & ~same)[1:]
-        use = repeated | compare
+        edge = np.zeros(len(lead), bool)
+        edge[[0, -1]] = True
+        use = repeated | compare | edge
         use[:first] = False
         use[last:] = False
-        return _batch(lead=lead[use], row=row[use], place=place[use], repeated=repeated[use], compare=compare[use])
+        return _batch(
+            lead=lead[use], around=around[use], row=row[use], place=place[use], repeated=repeated[use], compare=compare[use], edge=edge[use]
+        )
 
     for batch in batches:
         rows = [batch.column(n).to_numpy() for n in names]
@@ -137,100 +145,107 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield judged(held, len(held[0]) - 1, len(held[0]))
 
 
+def _across_edges(judged: DataFrame) -> DataFrame:
+    """Compare the outermost suffixes of neighbouring partitions, two for each partition."""
+    order = Window.partitionBy("lead").orderBy("around", "row", "place")
+    around, before, after = F.col("around"), F.lag("around").over(order), F.lead("around").over(order)
+    same = around.eqNullSafe(before) | around.eqNullSafe(after)
+    differs = F.coalesce(around != before, F.lit(False)) | F.coalesce(around != after, F.lit(False))
+    edges = judged.where("edge").select(
+        "lead", "row", "place", (F.col("repeated") | same).alias("repeated"), (F.col("compare") | differs).alias("compare")
+    )
+    return judged.where("not edge").select(*edges.columns).union(edges)
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, text, suffixes in zip(batch.column("row").to_pylist(), batch.column("data"), batch.column("suffixes"), strict=True):
             data = text.as_py()
-            place = np.sort(suffixes.values.field("place").to_numpy())
-            lead = suffixes.values.field("lead").to_numpy()[np.argsort(suffixes.values.field("place").to_numpy(), kind="stable")]
-            start = np.maximum(place - BEFORE, 0)
-            yield _batch(lead=lead, row=np.full(len(place), row), place=place, bytes=[data[s : p + LENGTH] for s, p in zip(start, place, strict=True)])
-
-
-def _repeats(group_limit: int):
-    def strings(rows: list[tuple]) -> tuple[np.ndarray, ...]:
-        """Owner, start and hash of each string of LENGTH bytes around the suffixes."""
-        owner, start, key = [], [], []
-        for k, (lead, _, place, data) in enumerate(rows):
-            sums, n = _sums(np.frombuffer(data, np.uint8)), len(data) - LENGTH + 1
-            left = max(place - BEFORE, 0)
-            hashes = _mix((sums[LENGTH:] - sums[:-LENGTH]) * _DOWN[:n])
-            offset = (place - left - np.arange(n)).astype(np.uint64)
-            owner.append(np.full(n, k))
-            start.append(left + np.arange(n))
-            key.append(_mix(hashes + _mix(offset + np.uint64(lead & (2**64 - 1)))))
-        return np.concatenate(owner), np.concatenate(start), np.concatenate(key)
-
-    def blocks(rows: list[tuple]) -> pa.RecordBatch:
-        """The strings around each suffix in blocks, for joins.
-
-        ``inner`` stands for the bytes that all strings of a block have in common,
-        ``outer`` for all bytes that they cover.
-        """
-        owner, start, key = strings(rows)
-        place = np.array([r[2] for r in rows])
-        block = (place[owner] - start) // BLOCK
-        first = np.flatnonzero(np.concatenate(([True], (np.diff(owner) != 0) | (np.diff(block) != 0))))
-        stops = np.append(first[1:], len(key))
-        edges = np.searchsorted(owner[first], np.arange(len(rows) + 1))
-        inner, outer = np.zeros(len(first), np.uint64), np.zeros(len(first), np.uint64)
-        for k, (lead, _, at, data) in enumerate(rows):
-            mine = slice(edges[k], edges[k + 1])
-            sums, number = _sums(np.frombuffer(data, np.uint8)), block[first[mine]]
-            at = min(at, BEFORE)
-            low, high = number * BLOCK, np.minimum(number * BLOCK + BLOCK - 1, BEFORE)
-            for found, left, right in (
-                (inner, at - low, at + LENGTH - high),
-                (outer, np.maximum(at - high, 0), np.minimum(at + LENGTH - low, len(data))),
-            ):
-                extent = (number * 1_000_003 + (at - left) * 1009 + right - at).astype(np.uint64)
-                found[mine] = _mix(_mix((sums[right] - sums[left]) * _DOWN[left]) + _mix(extent + np.uint64(lead & (2**64 - 1))))
-        return _batch(
-            row=np.array([r[1] for r in rows])[owner[first]], start=start[first], stop=start[stops - 1] + LENGTH,
-            inner=inner.view(np.int64), outer=outer.view(np.int64),
-            strings=pa.ListArray.from_arrays(np.append(first, len(key)).astype(np.int32), key.view(np.int64)),
-        )
+            lead, place, wide = (suffixes.values.field(n).to_numpy(zero_copy_only=False) for n in ("lead", "place", "wide"))
+            around = [data[max(p - BEFORE, 0) : p + LENGTH] for p in place.tolist()]
+            yield _batch(lead=lead, row=np.full(len(place), row), place=place, bytes=around, wide=wide)
+
+
+def _strings(rows: list[tuple]) -> tuple[np.ndarray, ...]:
+    """Owner, start and hash of each string of LENGTH bytes around the suffixes."""
+    owner, start, key = [], [], []
+    for k, (lead, _, place, data, _) in enumerate(rows):
+        sums, n = _sums(np.frombuffer(data, np.uint8)), len(data) - LENGTH + 1
+        left = max(place - BEFORE, 0)
+        hashes = _mix((sums[LENGTH:] - sums[:-LENGTH]) * _DOWN[:n])
+        offset = (place - left - np.arange(n)).astype(np.uint64)
+        owner.append(np.full(n, k))
+        start.append(left + np.arange(n))
+        key.append(_mix(hashes + _mix(offset + np.uint64(lead & (2**64 - 1)))))
+    return np.concatenate(owner), np.concatenate(start), np.concatenate(key)
+
+
+def _blocks(rows: list[tuple]) -> pa.RecordBatch:
+    """The strings around each suffix in blocks, for joins.
+
+    ``inner`` stands for the bytes that all strings of a block have in common,
+    ``outer`` for all bytes that they cover.
+    """
+    owner, start, key = _strings(rows)
+    place = np.array([r[2] for r in rows])
+    block = (place[owner] - start) // BLOCK
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(owner) != 0) | (np.diff(block) != 0))))
+    stops = np.append(first[1:], len(key))
+    edges = np.searchsorted(owner[first], np.arange(len(rows) + 1))
+    inner, outer = np.zeros(len(first), np.uint64), np.zeros(len(first), np.uint64)
+    for k, (lead, _, at, data, _) in enumerate(rows):
+        mine = slice(edges[k], edges[k + 1])
+        sums, number = _sums(np.frombuffer(data, np.uint8)), block[first[mine]]
+        at = min(at, BEFORE)
+        low, high = number * BLOCK, np.minimum(number * BLOCK + BLOCK - 1, BEFORE)
+        for found, left, right in (
+            (inner, at - low, at + LENGTH - high),
+            (outer, np.maximum(at - high, 0), np.minimum(at + LENGTH - low, len(data))),
+        ):
+            extent = (number * 1_000_003 + (at - left) * 1009 + right - at).astype(np.uint64)
+            found[mine] = _mix(_mix((sums[right] - sums[left]) * _DOWN[left]) + _mix(extent + np.uint64(lead & (2**64 - 1))))
+    return _batch(
+        row=np.array([r[1] for r in rows])[owner[first]], start=start[first], stop=start[stops - 1] + LENGTH,
+        inner=inner.view(np.int64), outer=outer.view(np.int64),
+        strings=pa.ListArray.from_arrays(np.append(first, len(key)).astype(np.int32), key.view(np.int64)),
+    )
+
+
+def _equal_strings(rows: list[tuple]) -> pa.RecordBatch:
+    """Spans of the strings that occur more than once around whole groups of suffixes."""
+    owner, start, key = _strings(rows)
+    row = np.array([r[1] for r in rows])
+    order = np.argsort(key, kind="stable")
+    same = np.concatenate(([False], key[order][1:] == key[order][:-1], [False]))
+    again = np.zeros(len(key), bool)
+    again[order] = same[:-1] | same[1:]
+    at = np.flatnonzero(again)
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(at) > 1) | (np.diff(owner[at]) != 0)
+    first, last = at[new[:-1]], at[new[1:]]
+    none = pa.nulls(len(first), pa.int64())
+    return _batch(
+        row=row[owner[first]], start=start[first], stop=start[last] + LENGTH,
+        inner=none, outer=none, strings=pa.nulls(len(first), pa.list_(pa.int64())),
+    )
 
-    def compared(rows: list[tuple], joined: bool) -> pa.RecordBatch:
-        if joined:
-            return blocks(rows)
-        owner, start, key = strings(rows)
-        row = np.array([r[1] for r in rows])
-        order = np.argsort(key, kind="stable")
-        same = np.concatenate(([False], key[order][1:] == key[order][:-1], [False]))
-        again = np.zeros(len(key), bool)
-        again[order] = same[:-1] | same[1:]
-        at = np.flatnonzero(again)
-        new = np.ones(len(at) + 1, bool)
-        new[1:-1] = (np.diff(at) > 1) | (np.diff(owner[at]) != 0)
-        first, last = at[new[:-1]], at[new[1:]]
-        none = pa.nulls(len(first), pa.int64())
-        return _batch(
-            row=row[owner[first]], start=start[first], stop=start[last] + LENGTH,
-            inner=none, outer=none, strings=pa.nulls(len(first), pa.list_(pa.int64())),
-        )
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        wide = None
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and row[0] != held[-1][0] and (len(held) >= 2_000 or wide is not None):
-                    yield compared(held, wide is not None)
-                    held, wide = [], None
-                held.append(row)
-                if len(held) >= group_limit and (wide is not None or held[0][0] == row[0]):
-                    wide = row[0]
-                    yield compared(held, True)
-                    held = []
-                elif len(held) >= 2_000 + group_limit:
-                    cut = next(i for i, r in enumerate(held) if r[0] == row[0])
-                    yield compared(held[:cut], False)
-                    held = held[cut:]
-        if held:
-            yield compared(held, wide is not None)
-
-    return find
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare groups of suffixes with equal leading bytes; turn those of ``wide`` groups into blocks."""
+    held: list[tuple] = []
+
+    def compared() -> pa.RecordBatch:
+        return _blocks(held) if held[0][-1] else _equal_strings(held)
+
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            wide = row[-1]
+            if held and (wide != held[0][-1] or len(held) >= TOGETHER and (wide or row[0] != held[-1][0])):
+                yield compared()
+                held = []
+            held.append(row)
+    if held:
+        yield compared()
 
 
 def _joined_spans(blocks: DataFrame) -> DataFrame:
@@ -260,20 +275,27 @@ def repeated_spans(docs: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame
     Spans may overlap, and may end beyond the text.
     """
     suffixes = stored(docs.mapInArrow(_anchors, "lead long, around long, row long, place long"), "suffixes")
-    judged = stored(
-        suffixes.repartitionByRange("lead")
-        .sortWithinPartitions("lead", "around")
-        .mapInArrow(_neighbours, "lead long, row long, place long, repeated boolean, compare boolean"),
-        "suffix-neighbours",
+    order = ["lead", "around", "row", "place"]
+    judged = _across_edges(
+        stored(
+            suffixes.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(_neighbours, "lead long, around long, row long, place long, repeated boolean, compare boolean, edge boolean"),
+            "suffix-neighbours",
+        )
     )
     whole = judged.where("repeated").selectExpr("row", f"greatest(place - {BEFORE}, 0) as start", f"place + {LENGTH} as stop")
-    asked = judged.where("compare").groupBy("row").agg(F.collect_list(F.struct("lead", "place")).alias("suffixes"))
+    unclear = judged.where("compare").select("lead", "row", "place")
+    # At most one lead for each group_limit suffixes, so this stays small.
+    wide = unclear.groupBy("lead").count().where(F.col("count") > group_limit).select("lead", F.lit(True).alias("wide"))
+    suffix = F.struct("lead", "place", F.coalesce("wide", F.lit(False)).alias("wide"))
+    asked = unclear.join(F.broadcast(wide), "lead", "left").groupBy("row").agg(F.collect_list(suffix).alias("suffixes"))
     parts = stored(
         docs.join(asked, "row")
-        .mapInArrow(_surroundings, "lead long, row long, place long, bytes binary")
-        .repartition("lead")
-        .sortWithinPartitions("lead")
-        .mapInArrow(_repeats(group_limit), "row long, start long, stop long, inner long, outer long, strings array<long>"),
+        .mapInArrow(_surroundings, "lead long, row long, place long, bytes binary, wide boolean")
+        .repartition("lead", F.when(F.col("wide"), F.col("row")))
+        .sortWithinPartitions("wide", "lead")
+        .mapInArrow(_repeats, "row long, start long, stop long, inner long, outer long, strings array<long>"),
         "suffix-repeats",
     )
     return whole.union(parts.where("inner is null").select("row", "start", "stop")).union(_joined_spans(parts.where("inner is not null")))
@@ -319,7 +341,7 @@ def remove_repeats(docs: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame
     row = F.xxhash64("doc_id", "text")
     spans = repeated_spans(docs.select(row.alias("row"), text.alias("data")), group_limit)
     found = spans.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    inputs = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    inputs = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row.alias("row"))
     data = F.coalesce(F.col("doc.text"), F.lit("")).cast("binary")
     return inputs.join(found, "row", "left").select("doc", _cut(data, F.col("spans")).alias("cut"))
 
@@ -344,4 +366,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     text = F.when(F.col("cut.n_removed") == 0, F.col("doc.text")).otherwise(F.expr("make_valid_utf8(string(cut.kept))"))
     text = F.when(F.col("cut.n_removed") == 0, text).otherwise(F.regexp_replace(text, "�", ""))
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return done.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    return done.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airlake.llm import (
@@ -180,8 +181,20 @@ def test_plan_is_best_fit_decreasing():
     assert last + 1 == len(rooms)
 
 
+@pytest.fixture()
+def many_partitions(spark):
+    """Shuffles keep 40 partitions, so that equal suffixes lie on both sides of their edges."""
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
 @pytest.mark.parametrize("limit", [20_000, 5])
-def test_repeated_strings(spark, texts, limit):
+def test_repeated_strings(spark, texts, limit, many_partitions):
     data, seen, want = {i: (t or "").encode() for i, t in texts.items()}, Counter(), {}
     for b in data.values():
         seen.update(b[i : i + 200] for i in range(len(b) - 199))
@@ -190,9 +203,25 @@ def test_repeated_strings(spark, texts, limit):
         for k in range(len(b) - 199):
             if seen[b[k : k + 200]] > 1:
                 gone[k : k + 200] = b"\1" * 200
-        want[i] = (sum(gone), bytes(c for c, g in zip(b, gone, strict=True) if not g))
+        runs = len(re.findall(rb"\x01+", gone))
+        want[i] = (sum(gone), runs, bytes(c for c, g in zip(b, gone, strict=True) if not g))
     done = suffix_dedup.remove_repeats(make(spark, texts), limit).select("doc.doc_id", "cut.*").collect()
-    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in done} == want
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in done} == want
+
+
+def test_report_and_texts_without_repeats(spark):
+    # Made-up texts; two share a passage of 300 bytes.
+    passage = "".join(random.Random(4).choices("abcdefg ", k=300))
+    docs = make(spark, {1: f"one{passage}", 2: f"{passage}two", 3: "three", 4: None}).withColumn("a.b", F.lit(1))
+    report = {r["doc_id"]: r for r in suffix_dedup.repeat_report(docs).collect()}
+    assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"]) for i, r in report.items()} == {
+        1: (303, 300, 1), 2: (303, 300, 1), 3: (5, 0, 0), 4: (0, 0, 0)
+    }
+    assert all(report[i]["kept_sha256"] == hashlib.sha256(t).hexdigest() for i, t in {1: b"one", 2: b"two", 3: b"three", 4: b""}.items())
+    left = suffix_dedup.without_repeats(docs)
+    assert left.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: "one", 2: "two", 3: "three", 4: None}
+    assert suffix_dedup.without_repeats(docs.where("doc_id < 0")).count() == 0
 
 
 def test_benchmark_copies(spark):
