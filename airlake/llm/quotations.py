@@ -77,22 +77,30 @@ def first_speakers(said: DataFrame, passages: DataFrame) -> DataFrame:
     tops = asked.groupBy("conv_id").agg(F.collect_set("top").alias("tops"), F.max("top").alias("most"))
     texts = said.groupBy("conv_id", "units").agg(F.min("turn").alias("source")).join(tops, "conv_id")
 
-    def marked(unit: Column) -> Column:
-        hashes = _word_hashes(unit)
-        return F.transform(
-            hashes, lambda h, i: F.struct(h.alias("hash"), (i == 0).alias("first"), (i == F.size(F.split(unit, " ")) - 1).alias("last"))
-        )
+    texts = texts.select("conv_id", "source", "tops", "most", F.transform("units", _word_hashes).alias("units"))
+
+    def flags(test) -> Column:
+        """For each word, whether its place in its unit passes ``test``."""
+        return F.flatten(F.transform("units", lambda unit: F.transform(unit, lambda _, i: test(i, F.size(unit)))))
 
-    texts = texts.select("conv_id", "source", "tops", "most", F.flatten(F.transform("units", marked)).alias("words"))
-    levels = run_hashes(F.col("words.hash"), F.least("most", _top(F.size("words"))))
+    texts = texts.select(
+        "conv_id", "source", "tops", "most", F.flatten("units").alias("words"),
+        flags(lambda i, n: i == 0).alias("first"), flags(lambda i, n: i == n - 1).alias("last"),
+    )
+    levels = run_hashes(F.col("words"), F.least("most", _top(F.size("words"))))
 
     def runs_of(top: Column) -> Column:
+        # Arrays are zipped, not looked up by place, so that each is built once for a length.
         width = F.pow(F.lit(2), top).cast("int")
+        number = F.size("words") - width + 1
+        ends = F.zip_with(
+            F.slice("first", 1, number), F.slice("last", width, number), lambda first, last: F.struct(first.alias("starts"), last.alias("ends"))
+        )
+        hashes = F.zip_with(F.get(F.col("levels"), top), ends, lambda h, e: F.struct(h.alias("hash"), e["starts"].alias("starts"), e["ends"].alias("ends")))
         places = F.transform(
-            F.get(F.col("levels"), top),
-            lambda h, i: F.struct(
-                top.alias("top"), i.alias("place"), h.alias("hash"),
-                F.get(F.col("words.first"), i).alias("starts"), F.get(F.col("words.last"), i + width - 1).alias("ends"),
+            hashes,
+            lambda run, i: F.struct(
+                top.alias("top"), i.alias("place"), run["hash"].alias("hash"), run["starts"].alias("starts"), run["ends"].alias("ends")
             ),
         )
         return F.filter(places, lambda run: run["starts"] | run["ends"])
