@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from airlake import jobs
-from airlake.schemas import HISTORY_RESPONSE_SCHEMA
+from airlake.schemas import HISTORY_RESPONSE_SCHEMA, STATION_RESPONSE_SCHEMA
 from tests.helpers import spark_rows
 
 
@@ -21,3 +21,19 @@ def test_history_replies_of_all_files_are_flattened(spark, scratch):
     land(spark, scratch, "history_responses", replies, HISTORY_RESPONSE_SCHEMA)
     got = spark_rows(jobs.history_reply_stream(spark, scratch))
     assert len(got) == 4 and got == spark_rows(jobs.history_extract(spark, scratch))
+
+
+def poll(i, *uids):
+    """A made-up reply of the station map."""
+    station = {"name": "S", "time": f"2025-07-01T0{i}:00:00Z"}
+    data = [{"uid": u, "lat": 16.0, "lon": 106.0, "aqi": "40", "station": station} for u in uids]
+    return i, "north", 16.0, 102.0, 23.5, 110.0, datetime(2025, 7, 1, i), 200, json.dumps({"status": "ok", "data": data})
+
+
+POLLS = [poll(0, 1, 2), poll(1, 1), poll(2, 2, 3), poll(3, 1)]
+
+
+def test_replies_of_all_files_reach_the_live_map(spark, scratch):
+    land(spark, scratch, "station_responses", POLLS, STATION_RESPONSE_SCHEMA)
+    rows = jobs.replies_to_live_map(spark, scratch).collect()
+    assert sorted((r["uid"], r["time"].hour, r["messages"]) for r in rows) == [("1", 3, 3), ("2", 2, 2), ("3", 2, 1)]
