@@ -37,3 +37,9 @@ def test_replies_of_all_files_reach_the_live_map(spark, scratch):
     land(spark, scratch, "station_responses", POLLS, STATION_RESPONSE_SCHEMA)
     rows = jobs.replies_to_live_map(spark, scratch).collect()
     assert sorted((r["uid"], r["time"].hour, r["messages"]) for r in rows) == [("1", 3, 3), ("2", 2, 2), ("3", 2, 1)]
+
+
+def test_replies_of_all_files_become_messages(spark, scratch):
+    land(spark, scratch, "station_responses", POLLS, STATION_RESPONSE_SCHEMA)
+    got = spark_rows(jobs.station_producer_stream(spark, scratch))
+    assert len(got) == 6 and got == spark_rows(jobs.station_producer(spark, scratch))
