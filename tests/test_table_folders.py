@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from airlake import jobs
-from airlake.schemas import HISTORY_RESPONSE_SCHEMA, STATION_RESPONSE_SCHEMA
+from airlake.schemas import HISTORY_RESPONSE_SCHEMA, MESSAGE_SCHEMA, STATION_RESPONSE_SCHEMA
 from tests.helpers import spark_rows
 
 
@@ -43,3 +43,19 @@ def test_replies_of_all_files_become_messages(spark, scratch):
     land(spark, scratch, "station_responses", POLLS, STATION_RESPONSE_SCHEMA)
     got = spark_rows(jobs.station_producer_stream(spark, scratch))
     assert len(got) == 6 and got == spark_rows(jobs.station_producer(spark, scratch))
+
+
+def message(offset, uid):
+    """A made-up station message."""
+    value = json.dumps({"uid": uid, "lat": 16.0, "lon": 106.0, "aqi": "50", "time": "2025-06-07T01:00:00Z", "station": "S"})
+    return str(uid).encode(), value.encode(), "aq_stations", 0, offset, datetime(2025, 6, 7, 1), 0
+
+
+MESSAGES = [message(0, 1), message(1, 1), message(2, 2), message(3, 1)]
+
+
+def test_messages_of_all_files_are_ingested(spark, scratch):
+    land(spark, scratch, "station_messages", MESSAGES, MESSAGE_SCHEMA)
+    rows = jobs.station_stream_ingest(spark, scratch).collect()
+    assert sorted((r["offset"], r["uid"]) for r in rows) == [(0, "1"), (1, "1"), (2, "2"), (3, "1")]
+    assert sorted((r["uid"], r["offset"]) for r in jobs.current_stations(spark, scratch).collect()) == [("1", 3), ("2", 2)]
