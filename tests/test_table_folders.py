@@ -59,3 +59,8 @@ def test_messages_of_all_files_are_ingested(spark, scratch):
     rows = jobs.station_stream_ingest(spark, scratch).collect()
     assert sorted((r["offset"], r["uid"]) for r in rows) == [(0, "1"), (1, "1"), (2, "2"), (3, "1")]
     assert sorted((r["uid"], r["offset"]) for r in jobs.current_stations(spark, scratch).collect()) == [("1", 3), ("2", 2)]
+
+
+def test_messages_of_all_files_are_deduplicated(spark, scratch):
+    land(spark, scratch, "station_messages", MESSAGES, MESSAGE_SCHEMA)
+    assert sorted(r["uid"] for r in jobs.stream_distinct_observations(spark, scratch).collect()) == ["1", "2"]
