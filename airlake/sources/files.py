@@ -3,10 +3,16 @@ per-batch files whose columns differ."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airlake.functions import nan_to_null
 from airlake.schemas import READING_SCHEMA, STAGED_SCHEMA
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -23,6 +29,29 @@ def read_staging_json(spark: SparkSession, path: str, schema: StructType = READI
     return spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE").json(path)
 
 
+def write_staging_json(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write staging files that each hold one JSON array, one element a line; NULL and NaN as null.
+
+    A reader takes a file as a whole, so an array ends after ``rows_per_file`` elements and
+    the next file begins a new one. Elements are written as they come, never gathered.
+    """
+    fields = [nan_to_null(f.name).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name) for f in rows.schema]
+
+    def to_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for batch in batches:
+            place = (np.arange(batch.num_rows) + done) % rows_per_file
+            opening = pc.if_else(pa.array(place == 0), "[", ",")
+            closing = pc.if_else(pa.array(place == rows_per_file - 1), "]", "")
+            yield pa.record_batch([pc.binary_join_element_wise(opening, batch.column(0), closing, "")], ["value"])
+            done += batch.num_rows
+        if done % rows_per_file:
+            yield pa.record_batch([pa.array(["]"])], ["value"])
+
+    elements = rows.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
+    elements.mapInArrow(to_arrays, "value STRING").write.option("maxRecordsPerFile", rows_per_file).text(path)
+
+
 def write_staging_lines(rows: DataFrame, path: str) -> None:
     """Overwrite the staging folder with JSON Lines (splittable)."""
     rows.write.mode("overwrite").json(path)

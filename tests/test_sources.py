@@ -14,7 +14,7 @@ from airlake.plans.lake_load import load_into_lake
 from airlake.plans.star_load import load_star, read_fact
 from airlake.plans.warehouse import export_star, warehouse_query
 from airlake.operators.grid import GridSpec
-from airlake.sources.files import read_staging_lines
+from airlake.sources.files import read_staging_json, read_staging_lines, write_staging_json
 from airlake.sources.history import fetch_history, flatten_history
 from airlake.sources.stations import fetch_station_boxes
 from airlake.sources.tables import read_table
@@ -138,3 +138,13 @@ def test_run_extraction_end_to_end(spark, scratch):
     new = spark.read.parquet(f"{scratch}/cursors").unionByName(cursors)
     cur = {(r["lat"], r["lon"]): r["start_dt"] for r in current_cursors(new).collect()}
     assert cur == {(16.0, 106.0): 1751410800, (16.25, 106.0): 1751410800}
+
+
+def test_staging_arrays_are_split_into_bounded_files(spark, scratch):
+    rows = spark.range(0, 1000, numPartitions=3).selectExpr("id AS dt", "IF(id % 7 = 0, double('NaN'), id / 4) AS lat", "nullif(id % 3, 0) AS aqi_level")
+    write_staging_json(rows, f"{scratch}/staging", rows_per_file=111)
+    files = spark.read.text(f"{scratch}/staging", wholetext=True).collect()
+    arrays = [json.loads(f["value"]) for f in files]
+    assert sorted(map(len, arrays)) == [1, 111, 111, 111, 111, 111, 111, 111, 111, 111]
+    back = read_staging_json(spark, f"{scratch}/staging").select("dt", "lat", "aqi_level")
+    assert spark_rows(back) == spark_rows(rows.withColumn("lat", F.nanvl("lat", F.lit(None).cast("double"))))
