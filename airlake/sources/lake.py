@@ -196,15 +196,15 @@ def merge_batch(
     days = touched_days(staged_batch)
     if not days:
         return [], 0
-    batch = with_day_parts(latest_per_hour(normalize_readings(staged_batch)))
-    batch = batch.select(*LAKE_COLUMNS, *DAY_PARTS)
+    batch = with_day_parts(normalize_readings(staged_batch)).select(*LAKE_COLUMNS, *DAY_PARTS)
     if not _has_data(spark, root):
         # Nothing to merge with: day folders are written once each by the
         # job commit, and a rerun after a stop takes the merge path below.
-        write_days(batch, root, replace_days=True)
+        write_days(latest_per_hour(batch), root, replace_days=True)
         return days, count_days(spark, root, days)
     wanted = folder_date().isin([date(*d) for d in days])
     existing = scan_lake(spark, root).where(wanted).select(*LAKE_COLUMNS, *DAY_PARTS)
+    # Repeats within the batch and hours that the lake holds are settled in one pass.
     merged = latest_per_hour(existing.unionByName(batch))
     write_days(merged, staging, replace_days=False)
     # A Parquet row count is answered from file footers, without reading data.
